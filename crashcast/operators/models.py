@@ -39,15 +39,38 @@ def linear_svm(features: str = FEATURES, label: str = LABEL, max_iter: int = 100
 
 def random_forest(features: str = FEATURES, label: str = LABEL, num_trees: int = 100, max_depth: int = 5,
                   seed: int = DEFAULT_SEED) -> RandomForestClassifier:
-    """Bootstrap forest of Gini trees with square-root feature subsets, seeded."""
+    """Bootstrap forest of Gini trees with square-root feature subsets, seeded.
+
+    Node ids are cached between levels (with periodic checkpoints to the
+    session's checkpoint folder), which makes deep trees several times faster
+    without changing the model.
+    """
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=num_trees, maxDepth=max_depth,
                                   maxBins=32, impurity="gini", bootstrap=True, featureSubsetStrategy="auto",
-                                  seed=seed, maxMemoryInMB=512)
+                                  seed=seed, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+
+
+ROWS_PER_PARTITION = 25_000
+
+
+def shuffle_width(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def layout_partitions(df: DataFrame, rows: int | None = None) -> int:
+    """Partitions for fitting: about ``ROWS_PER_PARTITION`` rows each, at most the shuffle width.
+
+    Iterative fits run one job per step, so on small data fewer partitions cut
+    per-task overhead; on large data the shuffle width (sized for the cluster) wins.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = df.count() if rows is None else rows
+    return max(1, min(width, -(-n // ROWS_PER_PARTITION)))
 
 
 def stable_layout(df: DataFrame, key: str = "ID", partitions: int | None = None) -> DataFrame:
     """Rows hash-partitioned by key and sorted inside partitions, for repeatable fits."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or layout_partitions(df)
     return df.repartition(n, key).sortWithinPartitions(key)
 
 

@@ -110,11 +110,20 @@ class TunedForest:
 
 
 def tune_forest(train: DataFrame, trees=mdl.TREES_GRID, depths=mdl.DEPTH_GRID, key: str = "ID",
-                seed: int = DEFAULT_SEED, parallelism: int = 4) -> TunedForest:
-    """Three-fold cross-validation (folds by key) of the forest over trees x depths."""
+                seed: int = DEFAULT_SEED, parallelism: int | None = None) -> TunedForest:
+    """Three-fold cross-validation (folds by key) of the forest over trees x depths.
+
+    Without ``parallelism``, as many grid points are fitted at once as the
+    cores left free by the training layout allow.
+    """
     rf = mdl.random_forest(seed=seed)
     maps = mdl.forest_grid(rf, trees, depths)
-    folded = mdl.persisted(mdl.stable_layout(train.withColumn("fold", fold_of(key, 3, seed)), key))
+    with_fold = train.withColumn("fold", fold_of(key, 3, seed))
+    parts = mdl.layout_partitions(with_fold)
+    folded = mdl.persisted(mdl.stable_layout(with_fold, key, parts))
+    if parallelism is None:
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        parallelism = max(1, min(len(maps), cores // parts))
     try:
         result = mdl.cross_validate(folded, feat.feature_stages(), rf, maps, "fold", parallelism=parallelism,
                                     seed=seed)
