@@ -16,10 +16,12 @@ MAX_BROADCAST_VOCABULARY_ROWS = 200_000
 
 def vocabulary_lookup(vocabulary: DataFrame, condition_col="condition", group_col="weather_group",
                       max_broadcast_rows=MAX_BROADCAST_VOCABULARY_ROWS) -> DataFrame:
-    """One row per condition text: ``(__wx_condition, __wx_group)``, broadcast when small."""
-    lookup = (vocabulary.where(F.col(condition_col).isNotNull())
-              .groupBy(F.col(condition_col).alias("__wx_condition"))
-              .agg(F.min(group_col).alias("__wx_group")))
+    """``(__wx_condition, __wx_group)`` per vocabulary row, broadcast when small.
+
+    Conditions are unique in the vocabulary, so each record matches at most one row.
+    """
+    lookup = vocabulary.select(F.col(condition_col).alias("__wx_condition"),
+                               F.col(group_col).alias("__wx_group"))
     if vocabulary.count() <= max_broadcast_rows:
         lookup = F.broadcast(lookup)
     return lookup

@@ -64,8 +64,13 @@ def duplicate_keys(df: DataFrame, key: str = "ID", out: str = "copies") -> DataF
 
 
 def dedup(df: DataFrame, key: str = "ID") -> DataFrame:
-    """One row per key; rows sharing a key are copies, so any copy is kept."""
-    return df.dropDuplicates([key])
+    """One row per key, for tables whose rows sharing a key are identical copies.
+
+    Distinct whole rows are then exactly one row per key, and the whole-row
+    distinct runs as a hash aggregation (combined map-side) instead of the
+    sort-based ``first()`` aggregation a per-key deduplication plans as.
+    """
+    return df.distinct()
 
 
 def summary_stats(df: DataFrame, columns: dict) -> DataFrame:
