@@ -49,11 +49,19 @@ def estimators(names=SINGLE_MODELS, seed: int = DEFAULT_SEED) -> dict:
 
 
 def fit_on_features(train: DataFrame, chosen: dict, key: str = "ID") -> tuple[PipelineModel, dict]:
-    """Fit the feature stages once on ``train``, then each estimator on the scaled rows."""
-    stages = feat.fit_feature_stages(train)
-    laid_out = mdl.persisted(mdl.stable_layout(stages.transform(train), key))
+    """Fit the feature stages once on ``train``, then each estimator on the scaled rows.
+
+    The rows are laid out by key before anything is fitted, so the fitted
+    deviations and models do not depend on how the input happened to be split.
+    """
+    laid_out = mdl.persisted(mdl.stable_layout(train, key))
     try:
-        fitted = {name: est.fit(laid_out) for name, est in chosen.items()}
+        stages = feat.fit_feature_stages(laid_out)
+        scaled = mdl.persisted(stages.transform(laid_out))
+        try:
+            fitted = {name: est.fit(scaled) for name, est in chosen.items()}
+        finally:
+            scaled.unpersist()
     finally:
         laid_out.unpersist()
     return stages, fitted
