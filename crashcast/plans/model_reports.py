@@ -182,7 +182,8 @@ def prepared_study(spark: SparkSession, accidents: DataFrame, vocabulary: DataFr
     record never fall on both sides.
     """
     if not workspace.exists(spark, f"{sample_path}/_SUCCESS"):
-        preparation.balanced_sample(accidents, n, sample_path)
+        # A run that failed before committing left no data files there, so appending completes it.
+        preparation.balanced_sample(accidents, n, sample_path, mode="append")
     sample = csv_files.read_csv(spark, sample_path, schema=SAMPLE_SCHEMA, multi_line=True)
     return modelling.study_metrics(modelling_rows(sample, vocabulary))
 

@@ -52,8 +52,11 @@ def balanced_union(records: DataFrame, key: str = "ID", seed: int = DEFAULT_SEED
 
 
 def balanced_sample(records: DataFrame, n: int = DEFAULT_SAMPLE_ROWS, out_path: str | None = None,
-                    key: str = "ID", seed: int = DEFAULT_SEED, tokens=MISSING_TOKENS) -> BalancedSample:
-    """Run the preparation job; writes the sample to ``out_path`` (overwriting) when given.
+                    key: str = "ID", seed: int = DEFAULT_SEED, tokens=MISSING_TOKENS,
+                    mode: str = "errorifexists") -> BalancedSample:
+    """Run the preparation job; writes the sample as CSV to ``out_path`` when given.
+
+    ``mode='overwrite'`` replaces an existing folder; by default one is an error.
 
     Raises when the minority is empty or the balanced union holds fewer than ``n`` rows.
     """
@@ -62,7 +65,7 @@ def balanced_sample(records: DataFrame, n: int = DEFAULT_SAMPLE_ROWS, out_path:
         raise SampleTooLarge(f"the balanced table holds {2 * M} rows, fewer than the {n} asked for")
     sample = sample_exact(union, n, "row_id", seed, rows=2 * M)
     if out_path is not None:
-        write_csv(sample, out_path)
+        write_csv(sample, out_path, mode)
     return BalancedSample(sample=sample, complete_counts=profiling.class_counts(complete),
                           sample_counts=profiling.class_counts(sample), shape=profiling.table_shape(sample),
                           head=profiling.preview(sample, "row_id"), path=out_path)

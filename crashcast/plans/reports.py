@@ -210,7 +210,7 @@ def export_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the accident table as a CSV folder (header, overwrite) and read it back."""
     path = workspace.new_folder(spark, "csv-round-trip")
-    csv_files.write_csv(tables.accidents(spark, tables_dir), path)
+    csv_files.write_csv(tables.accidents(spark, tables_dir), path, mode="overwrite")
     return csv_files.read_csv(spark, path, schema=ACCIDENT_SCHEMA, multi_line=True)
 
 

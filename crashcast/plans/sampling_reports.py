@@ -50,7 +50,7 @@ def split_first_then_rebalance(spark: SparkSession, tables_dir: str) -> DataFram
 def balanced_sample(spark: SparkSession, tables_dir: str, n: int = DEFAULT_SAMPLE_ROWS) -> DataFrame:
     """Run the preparation job and return the sample it wrote as CSV."""
     out = workspace.new_folder(spark, "balanced-sample")
-    result = preparation.balanced_sample(tables.accidents(spark, tables_dir), n, out)
+    result = preparation.balanced_sample(tables.accidents(spark, tables_dir), n, out, mode="overwrite")
     return result.sample
 
 

@@ -24,7 +24,7 @@ from crashcast.functions.timestamps import parse_timestamp
 from crashcast.functions.weather import with_weather_group
 from crashcast.operators.cleaning import feature_table
 from crashcast.schema import ACCIDENT_SCHEMA
-from crashcast.sources import export_lines
+from crashcast.sources import export_lines, workspace
 
 
 @dataclass
@@ -51,11 +51,27 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def write_batch_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to ``folder`` unless a committed write is already there.
+
+    A replayed micro-batch finds its earlier, committed output and writes
+    nothing; an attempt that failed before committing left no data files, so
+    appending completes it.
+    """
+    if workspace.exists(df.sparkSession, os.path.join(folder, "_SUCCESS")):
+        return
+    df.write.mode("append").parquet(folder)
+
+
+def _batch_folder(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"batch={batch_id:012d}")
+
+
 def _complete_to_table(agg: DataFrame, run: StreamRun, name: str) -> StreamingQuery:
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(run.sink)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, _batch_folder(run.sink, batch_id))
 
-    return (agg.writeStream.outputMode("complete").foreachBatch(replace)
+    return (agg.writeStream.outputMode("complete").foreachBatch(store)
             .option("checkpointLocation", run.checkpoint).queryName(name)
             .trigger(availableNow=True).start())
 
@@ -111,14 +127,13 @@ def scored_records(stream: DataFrame, vocabulary: DataFrame, model_path: str, ru
 def ingested_exports(stream: DataFrame, run: StreamRun) -> None:
     """Records and quarantined lines of arriving export files, batch by batch.
 
-    Each micro-batch writes ``records/batch=<id>`` and ``quarantine/batch=<id>``,
-    replacing what a failed attempt of the same batch left, so a restart gives
-    each file exactly once.
+    Each micro-batch writes ``records/batch=<id>`` and ``quarantine/batch=<id>``
+    once, so a restart gives each file exactly once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         records, bad = export_lines.ingest(batch)
-        records.write.mode("overwrite").parquet(os.path.join(run.sink, "records", f"batch={batch_id}"))
-        bad.write.mode("overwrite").parquet(os.path.join(run.sink, "quarantine", f"batch={batch_id}"))
+        write_batch_once(records, _batch_folder(os.path.join(run.sink, "records"), batch_id))
+        write_batch_once(bad, _batch_folder(os.path.join(run.sink, "quarantine"), batch_id))
 
     q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
          .queryName("export_ingest").trigger(availableNow=True).start())
@@ -126,5 +141,18 @@ def ingested_exports(stream: DataFrame, run: StreamRun) -> None:
 
 
 def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Rows of an append sink (file sink or per-batch folders, batch column dropped)."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return df.drop("batch") if "batch" in df.columns else df
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The latest committed batch of a complete-mode sink: the current whole result."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [st.getPath().getName() for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("batch=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return spark.read.parquet(os.path.join(path, max(done)))

@@ -63,7 +63,7 @@ def test_round_trip_keeps_every_value(spark):
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(tempfile.mkdtemp(prefix="crashcast-csv-", dir="/tmp"), "out")
     csv_files.write_csv(df, path)
-    csv_files.write_csv(df, path)
+    csv_files.write_csv(df, path, mode="overwrite")
     back = csv_files.read_csv(spark, path, schema=df.schema, multi_line=True).collect()
 
     def norm(r):

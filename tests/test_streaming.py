@@ -31,7 +31,7 @@ def test_label_counts_survive_a_restart(spark):
     jobs.running_label_counts(jobs.accident_stream(spark, folder), run)
     land(spark, second, folder, "part=1")
     jobs.running_label_counts(jobs.accident_stream(spark, folder), run)
-    got = {r.Severity_Binary: r["count"] for r in jobs.read_sink(spark, run.sink).collect()}
+    got = {r.Severity_Binary: r["count"] for r in jobs.read_latest(spark, run.sink).collect()}
     expected = {r.b: r.c for r in a.groupBy(F.when(F.col("Severity").isin(1, 2), 0).otherwise(1).alias("b"))
                 .agg(F.count("*").alias("c")).collect()}
     assert got == expected
