@@ -50,7 +50,8 @@ def random_forest(features: str = FEATURES, label: str = LABEL, num_trees: int =
                                   seed=seed, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
 
 
-ROWS_PER_PARTITION = 25_000
+ROWS_PER_PARTITION = 20_000
+LINEAR_ROWS_PER_PARTITION = 500_000
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -68,6 +69,17 @@ def layout_partitions(df: DataFrame, rows: int | None = None) -> int:
     return max(1, min(width, -(-n // ROWS_PER_PARTITION)))
 
 
+def partitions_for(estimator, rows: int, width: int) -> int | None:
+    """Partitions an estimator fits best on, or None to keep the layout as it is.
+
+    Linear models run one small job per optimiser step, so they are dominated
+    by per-task overhead until partitions hold hundreds of thousands of rows.
+    """
+    if isinstance(estimator, (LogisticRegression, LinearSVC)):
+        return max(1, min(width, -(-rows // LINEAR_ROWS_PER_PARTITION)))
+    return None
+
+
 def stable_layout(df: DataFrame, key: str = "ID", partitions: int | None = None) -> DataFrame:
     """Rows hash-partitioned by key and sorted inside partitions, for repeatable fits."""
     n = partitions or layout_partitions(df)

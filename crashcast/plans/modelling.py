@@ -54,12 +54,19 @@ def fit_on_features(train: DataFrame, chosen: dict, key: str = "ID") -> tuple[Pi
     The rows are laid out by key before anything is fitted, so the fitted
     deviations and models do not depend on how the input happened to be split.
     """
-    laid_out = mdl.persisted(mdl.stable_layout(train, key))
+    rows = train.count()
+    width = mdl.shuffle_width(train)
+    laid_out = mdl.persisted(mdl.stable_layout(train, key, mdl.layout_partitions(train, rows)))
     try:
         stages = feat.fit_feature_stages(laid_out)
         scaled = mdl.persisted(stages.transform(laid_out))
         try:
-            fitted = {name: est.fit(scaled) for name, est in chosen.items()}
+            fitted = {}
+            for name, est in chosen.items():
+                parts = mdl.partitions_for(est, rows, width)
+                data = scaled.coalesce(parts) if parts is not None and parts < scaled.rdd.getNumPartitions() \
+                    else scaled
+                fitted[name] = est.fit(data)
         finally:
             scaled.unpersist()
     finally:

@@ -280,7 +280,7 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.approx_distinct(tables.accidents(spark, tables_dir).select("ID"), "ID", rsd=0.005) \
+    return profiling.approx_distinct(tables.accidents(spark, tables_dir).select("ID"), "ID", rsd=0.0025) \
         .withColumnRenamed("distinct_ids", "distinct_ids")
 
 
