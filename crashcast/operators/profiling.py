@@ -117,6 +117,34 @@ def vocabulary_gaps(df: DataFrame, vocabulary: DataFrame, condition: str = "Weat
     return gaps.groupBy(condition).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def severe_share_by(df: DataFrame, key) -> DataFrame:
+    """Per value of ``key`` (a column name or expression): rows of severity 1 to 4, severe rows, severe share."""
+    s = F.col("Severity")
+    k = F.col(key) if isinstance(key, str) else key
+    scoped = df.where(s.isin(*NEGATIVE_SEVERITIES, *POSITIVE_SEVERITIES))
+    return (scoped.groupBy(k).agg(F.count(F.lit(1)).alias("rows"),
+                                  F.count_if(s.isin(*POSITIVE_SEVERITIES)).alias("severe"))
+            .withColumn("severe_share", F.col("severe") / F.col("rows")))
+
+
+ROAD_FEATURES = ["Amenity", "Bump", "Crossing", "Give_Way", "Junction", "No_Exit", "Railway", "Roundabout",
+                 "Station", "Stop", "Traffic_Calming", "Traffic_Signal", "Turning_Loop"]
+
+
+def severe_share_by_flag(df: DataFrame, flags=ROAD_FEATURES) -> DataFrame:
+    """Per road-feature flag and its value (true, false or null): rows, severe rows and severe share.
+
+    One scan: each row is expanded into one (flag, value) pair per flag before a
+    single aggregation.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("present")) for f in flags]))
+    s = F.col("Severity")
+    scoped = df.where(s.isin(*NEGATIVE_SEVERITIES, *POSITIVE_SEVERITIES)).select("Severity", pairs.alias("p"))
+    return (scoped.groupBy(F.col("p.feature").alias("feature"), F.col("p.present").alias("present"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(s.isin(*POSITIVE_SEVERITIES)).alias("severe"))
+            .withColumn("severe_share", F.col("severe") / F.col("rows")))
+
+
 def severity_by_group(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per weather group: rows of severity 1 to 4, severe rows and the severe share."""
     s = F.col("Severity")

@@ -267,6 +267,23 @@ def severity_by_weather_group(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiling.severity_by_group(tables.accidents(spark, tables_dir), tables.weather_groups(spark, tables_dir))
 
 
+def severity_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severe share per state (null state as its own row), over severities 1 to 4."""
+    return profiling.severe_share_by(tables.accidents(spark, tables_dir).select("State", "Severity"), "State")
+
+
+def severity_by_start_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severe share per hour of day of the parsed start time (null when the start does not parse)."""
+    a = tables.accidents(spark, tables_dir)
+    hour = F.hour(parse_timestamp("Start_Time")).alias("start_hour")
+    return profiling.severe_share_by(a.select("Severity", hour), "start_hour")
+
+
+def severity_by_road_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severe share per road-feature flag and value."""
+    return profiling.severe_share_by_flag(tables.accidents(spark, tables_dir))
+
+
 def duration_stats_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.duration_stats_by_label(tables.accidents(spark, tables_dir))
 
