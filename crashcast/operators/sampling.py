@@ -7,6 +7,7 @@ oversample draws exactly the requested number of rows, and an exact sample
 returns exactly ``n`` rows.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,12 @@ def sample_exact(df: DataFrame, n: int, key_col: str, seed: int = DEFAULT_SEED,
         return df.limit(0)
     h = key_hash("sample", key_col, seed)
     search = (keys if keys is not None else df.select(key_col)).select(F.col(key_col), h.alias("__h"))
-    ht, kt = nth_smallest(search, "__h", key_col, n)
+    # The narrow (key, hash) table is read once per refinement level, so keep it for the search.
+    search = search.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ht, kt = nth_smallest(search, "__h", key_col, n)
+    finally:
+        search.unpersist()
     hc = key_hash("sample", key_col, seed)
     keep = (hc < F.lit(ht)) | ((hc == F.lit(ht)) & (F.col(key_col) <= F.lit(kt)))
     return df.where(keep)

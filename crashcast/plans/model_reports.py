@@ -1,9 +1,12 @@
 """Model training and scoring reports over the accident tables, ``(spark, tables_dir)``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.operators import features as feat
+from crashcast.operators import profiling
 from crashcast.operators import models as mdl
 from crashcast.operators.cleaning import feature_table, model_input_present
 from crashcast.operators.sampling import split_then_rebalance
@@ -41,9 +44,25 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.grid_table(spark, tuned)
 
 
+@dataclass
+class Study:
+    """The modelling study: the profiles it reports first, then held-out metrics per model."""
+    label_counts: DataFrame
+    weather_values: DataFrame
+    metrics: DataFrame
+
+
+def severity_study(records: DataFrame, vocabulary: DataFrame) -> Study:
+    """Label balance and weather vocabulary of the records, then three classifiers and the
+    tuned forest on one split of their modelling rows (feature stages fitted on train only)."""
+    return Study(label_counts=profiling.label_balance(records.select("Severity")),
+                 weather_values=profiling.distinct_values(records, "Weather_Condition"),
+                 metrics=modelling.study_metrics(modelling_rows(records, vocabulary)))
+
+
 def study_from_records(spark: SparkSession, records: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Three classifiers and the tuned forest on one split of the records' modelling rows."""
-    return modelling.study_metrics(modelling_rows(records, vocabulary))
+    """Held-out metrics per model of the study over ``records``."""
+    return severity_study(records, vocabulary).metrics
 
 
 def logistic_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
