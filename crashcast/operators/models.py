@@ -81,9 +81,19 @@ def partitions_for(estimator, rows: int, width: int) -> int | None:
 
 
 def stable_layout(df: DataFrame, key: str = "ID", partitions: int | None = None) -> DataFrame:
-    """Rows hash-partitioned by key and sorted inside partitions, for repeatable fits."""
+    """Rows spread evenly and in a fixed order, for repeatable fits.
+
+    Copies of a record are numbered first, so each row has a unique key
+    ``<key>#<copy>``; rows are hash-partitioned and sorted by it.  The layout
+    depends only on the data, and a record with very many copies is spread
+    over all partitions instead of filling one.
+    """
+    from crashcast.operators.copies import number_copies
+
     n = partitions or layout_partitions(df)
-    return df.repartition(n, key).sortWithinPartitions(key)
+    cols = df.columns
+    keyed = number_copies(df, key=key, copy_col="__copy", key_col="__layout_key")
+    return keyed.repartition(n, "__layout_key").sortWithinPartitions("__layout_key").select(*cols)
 
 
 def persisted(df: DataFrame) -> DataFrame:
