@@ -8,6 +8,7 @@ the models are fitted, then released.  All models score the test rows in one
 pass and one aggregation counts every model's confusion cells.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -61,12 +62,17 @@ def fit_on_features(train: DataFrame, chosen: dict, key: str = "ID") -> tuple[Pi
         stages = feat.fit_feature_stages(laid_out)
         scaled = mdl.persisted(stages.transform(laid_out))
         try:
-            fitted = {}
-            for name, est in chosen.items():
+            have = scaled.rdd.getNumPartitions()
+
+            def fit(item):
+                name, est = item
                 parts = mdl.partitions_for(est, rows, width)
-                data = scaled.coalesce(parts) if parts is not None and parts < scaled.rdd.getNumPartitions() \
-                    else scaled
-                fitted[name] = est.fit(data)
+                data = scaled.coalesce(parts) if parts is not None and parts < have else scaled
+                return name, est.fit(data)
+
+            # The estimators are independent, so their fitting jobs are submitted side by side.
+            with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+                fitted = dict(pool.map(fit, chosen.items()))
         finally:
             scaled.unpersist()
     finally:

@@ -4,7 +4,6 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from crashcast.operators import features as feat
 
@@ -52,4 +51,3 @@ def test_category_index_table_counts(spark):
     df = spark.createDataFrame([(g,) for g in "aabbbc"], "Weather_Grouped string")
     got = {r.Weather_Grouped: (r.rows, r.weather_index) for r in feat.category_index_table(df).collect()}
     assert got == {"b": (3, 0.0), "a": (2, 1.0), "c": (1, 2.0)}
-    assert F is not None

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashcast.functions.timestamps import parse_timestamp
@@ -59,4 +58,4 @@ def test_tokens_as_missing_only_touches_text(spark):
                                T.StructType([T.StructField("s", T.StringType()), T.StructField("x", T.DoubleType())]))
     got = preparation.tokens_as_missing(df).collect()
     assert [r.s for r in got] == [None, None, "ok", "N/A Precipitation"]
-    assert got[2].x != got[2].x and F is not None
+    assert got[2].x != got[2].x
