@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashcast.functions.labels import NEGATIVE_SEVERITIES, POSITIVE_SEVERITIES, severity_binary
-from crashcast.functions.missing import is_present
 from crashcast.functions.timestamps import duration_minutes
 from crashcast.functions.weather import vocabulary_lookup, with_weather_group
 
@@ -176,7 +175,3 @@ def approx_distinct_by(df: DataFrame, by: str, column: str, out: str, rsd: float
     """Per ``by`` value (nulls left out): exact rows and an estimate of distinct non-null ``column``."""
     return (df.where(F.col(by).isNotNull()).groupBy(by)
             .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(column, rsd).alias(out)))
-
-
-def presence(df: DataFrame, name: str):
-    return is_present(df, name)

@@ -10,7 +10,6 @@ pass and one aggregation counts every model's confusion cells.
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -191,7 +190,3 @@ def entry_metrics(accidents: DataFrame, vocabulary: DataFrame, key: str = "ID",
     rows = modelling_rows(accidents, vocabulary, complete_only=True)
     m = compare_models(rows, ("logistic_regression",), key, seed)
     return m.drop("model")
-
-
-def union_all(frames) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

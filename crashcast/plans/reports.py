@@ -109,8 +109,8 @@ def stand_in_scores(spark: SparkSession, tables_dir: str, with_group: bool = Fal
                       severity_binary("Severity").cast("double").alias("label"))
     out = out.withColumn("prediction", F.when(F.col("score") >= STAND_IN_THRESHOLD, 1.0).otherwise(0.0))
     if with_group:
-        out = with_weather_group(out, tables.weather_groups(spark, tables_dir))
-    return out.drop("Weather_Condition") if not with_group else out
+        return with_weather_group(out, tables.weather_groups(spark, tables_dir))
+    return out.drop("Weather_Condition")
 
 
 def stand_in_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,8 +297,7 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.approx_distinct(tables.accidents(spark, tables_dir).select("ID"), "ID", rsd=0.0025) \
-        .withColumnRenamed("distinct_ids", "distinct_ids")
+    return profiling.approx_distinct(tables.accidents(spark, tables_dir).select("ID"), "ID", rsd=0.0025)
 
 
 def approx_conditions_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

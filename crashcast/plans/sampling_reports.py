@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crashcast.operators import profiling
 from crashcast.operators.cleaning import drop_incomplete
-from crashcast.operators.sampling import (fold_of, sample_exact, sample_rows, split_side,
+from crashcast.operators.sampling import (fold_of, sample_rows, split_side,
                                           split_then_rebalance)
 from crashcast.plans import preparation
 from crashcast.sources import tables, workspace
@@ -77,7 +77,3 @@ def leaky_split_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("tr") > 0).alias("train_ids"), F.count_if(F.col("te") > 0).alias("test_ids"),
         F.count_if((F.col("tr") > 0) & (F.col("te") > 0)).alias("shared_ids"),
         F.sum(F.when(F.col("tr") > 0, F.col("te")).otherwise(0)).alias("leaked_test_rows"))
-
-
-def sample_of_rows(df: DataFrame, n: int, key: str) -> DataFrame:
-    return sample_exact(df, n, key)
