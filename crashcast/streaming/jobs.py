@@ -15,6 +15,7 @@ session with the RocksDB state store provider so that state lives on disk.
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -131,9 +132,14 @@ def ingested_exports(stream: DataFrame, run: StreamRun) -> None:
     once, so a restart gives each file exactly once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        records, bad = export_lines.ingest(batch)
-        write_batch_once(records, _batch_folder(os.path.join(run.sink, "records"), batch_id))
-        write_batch_once(bad, _batch_folder(os.path.join(run.sink, "quarantine"), batch_id))
+        # Records and quarantine both read the batch, so its lines are kept for the two writes.
+        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records, bad = export_lines.ingest(lines)
+            write_batch_once(records, _batch_folder(os.path.join(run.sink, "records"), batch_id))
+            write_batch_once(bad, _batch_folder(os.path.join(run.sink, "quarantine"), batch_id))
+        finally:
+            lines.unpersist()
 
     q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
          .queryName("export_ingest").trigger(availableNow=True).start())
