@@ -2,17 +2,22 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashcast.functions.labels import severity_binary
+from crashcast.functions.missing import all_present
+from crashcast.functions.timestamps import duration_minutes
+from crashcast.functions.weather import with_weather_group
 from crashcast.operators import profiling
 from crashcast.operators import models as mdl
-from crashcast.operators.cleaning import feature_table, model_input_present
+from crashcast.operators.models import score_records
 from crashcast.operators.sampling import split_then_rebalance
 from crashcast.plans import modelling, preparation
 from crashcast.plans.modelling import modelling_rows, with_side
-from crashcast.schema import ACCIDENT_SCHEMA, FEATURE_MEASURES
+from crashcast.schema import ACCIDENT_SCHEMA, FEATURE_MEASURES, MEASURE_RENAMES, RAW_FEATURE_MEASURES
 from crashcast.sources import csv_files, tables, workspace
 
 
@@ -122,28 +127,11 @@ def test_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_scoring_model(spark: SparkSession, tables_dir: str):
     """Feature stages and logistic model fitted on the train side, as one pipeline model."""
-    from pyspark.ml import PipelineModel
     train, _ = _train_test(spark, tables_dir)
     stages, fitted = modelling.fit_on_features(train, {"lr": mdl.logistic_regression()})
     return PipelineModel(stages=list(stages.stages) + [fitted["lr"]])
 
 
-def score_records(model, records: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Score every record: probability and prediction, both null where a model input is missing.
-
-    Missing inputs are carried through the vector stages as NaN and the outputs
-    masked afterwards, so all rows are scored in one pass.
-    """
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.feature import VectorAssembler
-    stages = [s.copy({s.handleInvalid: "keep"}) if isinstance(s, VectorAssembler) else s for s in model.stages]
-    lenient = PipelineModel(stages=stages)
-    table = feature_table(records, vocabulary)
-    present = model_input_present(table)
-    out = lenient.transform(table.withColumn("__present", present))
-    ok = F.col("__present")
-    return out.select("ID", F.when(ok, mdl.class1_probability()).alias("probability"),
-                      F.when(ok, F.col("prediction").cast("double")).alias("prediction"))
 
 
 def batch_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,19 +157,12 @@ def true_mix_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _records_with_inputs(accidents: DataFrame) -> DataFrame:
     """Accident rows (all columns) whose measures and duration are present."""
-    from crashcast.functions.missing import all_present
-    from crashcast.functions.timestamps import duration_minutes
-    from crashcast.schema import RAW_FEATURE_MEASURES
     ok = all_present(accidents, RAW_FEATURE_MEASURES) & duration_minutes().isNotNull()
     return accidents.where(ok)
 
 
 def _feature_rows_of(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Feature table of records that carry side and row_id, keeping both."""
-    from crashcast.functions.labels import severity_binary
-    from crashcast.functions.timestamps import duration_minutes
-    from crashcast.functions.weather import with_weather_group
-    from crashcast.schema import MEASURE_RENAMES
     grouped = with_weather_group(records, vocabulary)
     return grouped.select("ID", severity_binary("Severity").alias("Severity_Binary"),
                           *[F.col(raw).alias(new) for raw, new in MEASURE_RENAMES.items()],

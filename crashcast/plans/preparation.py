@@ -17,8 +17,8 @@ from crashcast.functions.hashing import DEFAULT_SEED
 from crashcast.functions.missing import MISSING_TOKENS, null_if_token
 from crashcast.operators import profiling
 from crashcast.operators.cleaning import drop_incomplete
-from crashcast.operators.sampling import (SampleTooLarge, checkpointed, keyed_copies, rebalance,
-                                          sample_exact)
+from crashcast.operators.sampling import (EmptyPopulation, SampleTooLarge, balanced_counts, checkpointed,
+                                          keyed_copies, oversample, rebalance, sample_exact)
 from crashcast.sources.csv_files import write_csv
 
 DEFAULT_SAMPLE_ROWS = 10_000
@@ -86,8 +86,6 @@ def rebalance_plan(records: DataFrame, key: str = "ID") -> DataFrame:
 
 def oversampled_minority(records: DataFrame, key: str = "ID", seed: int = DEFAULT_SEED) -> DataFrame:
     """M draws with replacement from the complete severe rows, M being the complete non-severe count."""
-    from crashcast.operators.sampling import EmptyPopulation, balanced_counts, oversample
-
     complete = drop_incomplete(records)
     M, m = balanced_counts(complete)
     if m == 0:

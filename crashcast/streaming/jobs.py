@@ -16,6 +16,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,7 @@ from crashcast.functions.labels import POSITIVE_SEVERITIES, severity_binary
 from crashcast.functions.timestamps import parse_timestamp
 from crashcast.functions.weather import with_weather_group
 from crashcast.operators.cleaning import feature_table
+from crashcast.operators.models import score_records
 from crashcast.schema import ACCIDENT_SCHEMA
 from crashcast.sources import export_lines, workspace
 
@@ -118,9 +120,6 @@ def feature_rows(stream: DataFrame, vocabulary: DataFrame, run: StreamRun) -> No
 
 def scored_records(stream: DataFrame, vocabulary: DataFrame, model_path: str, run: StreamRun) -> None:
     """Scores of arriving records from a pipeline model loaded once from ``model_path``."""
-    from pyspark.ml import PipelineModel
-
-    from crashcast.plans.model_reports import score_records
     model = PipelineModel.load(model_path)
     _append(score_records(model, stream, vocabulary), run, "scored_records")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashcast.operators import models as mdl
 from crashcast.plans import modelling
-from crashcast.plans.model_reports import score_records
+from crashcast.operators.models import score_records
 from crashcast.sources import tables
 from tests.conftest import tables_dir
 
