@@ -15,6 +15,7 @@ from crashcast.functions.hashing import DEFAULT_SEED, key_hash, unit_interval
 from crashcast.functions.labels import NEGATIVE_SEVERITIES, POSITIVE_SEVERITIES
 from crashcast.operators.copies import number_copies
 from crashcast.operators.ranking import dense_index, nth_smallest
+from crashcast.operators.sizing import small_enough_to_broadcast
 
 DRAWS_PER_PARTITION = 5_000_000
 SPLIT_RESOLUTION = 10_000
@@ -36,7 +37,7 @@ def oversample(df: DataFrame, n_draws: int, key_col: str, row_id_col: str = "row
     ``(hash('rank', key), key)``; draw ``d`` takes row ``hash('draw', d) mod m``.
     Each output row carries ``row_id = <key>@<d>``.  Only the narrow
     (key, index) and (draw, index) tables are joined; the wide rows are joined
-    once, by key.
+    once, by key, or broadcast when their measured size is small.
     """
     spark = df.sparkSession
     m = df.count() if rows is None else rows
@@ -48,7 +49,10 @@ def oversample(df: DataFrame, n_draws: int, key_col: str, row_id_col: str = "row
     draws = spark.range(0, n_draws, numPartitions=parts).select(
         F.col("id").alias("__draw"), F.pmod(key_hash("draw", F.col("id"), seed), F.lit(m)).alias("__idx"))
     picked = draws.join(indexed, "__idx").select(key_col, "__draw")
-    out = df.join(picked, key_col)
+    # A small population drawn many times would make the join by key skewed; when its
+    # measured size is small it is broadcast instead, so the draws never move.
+    population = F.broadcast(df) if small_enough_to_broadcast(df, m) else df
+    out = picked.join(population, key_col).select(*df.columns, "__draw")
     return out.withColumn(row_id_col, F.concat(F.col(key_col).cast("string"), F.lit("@"),
                                                F.col("__draw").cast("string"))).drop("__draw")
 
