@@ -3,26 +3,25 @@
 The vocabulary maps each exact ``Weather_Condition`` text to one of six
 groups.  Matching is exact: case, spaces and Unicode all count, so near
 spellings, the empty string and null fall into ``Unknown``.  The vocabulary is
-a small lookup table joined by broadcast once its row count is checked; a
-vocabulary beyond that bound is joined by shuffle instead.
+a small lookup table joined by broadcast once its rows and bytes are measured;
+a vocabulary beyond those bounds is joined by shuffle instead (where adaptive
+execution splits the partitions of very common texts).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNKNOWN_GROUP = "Unknown"
-MAX_BROADCAST_VOCABULARY_ROWS = 200_000
-
+from crashcast.operators.sizing import small_enough_to_broadcast
 
-def vocabulary_lookup(vocabulary: DataFrame, condition_col="condition", group_col="weather_group",
-                      max_broadcast_rows=MAX_BROADCAST_VOCABULARY_ROWS) -> DataFrame:
+UNKNOWN_GROUP = "Unknown"
+def vocabulary_lookup(vocabulary: DataFrame, condition_col="condition", group_col="weather_group") -> DataFrame:
     """``(__wx_condition, __wx_group)`` per vocabulary row, broadcast when small.
 
     Conditions are unique in the vocabulary, so each record matches at most one row.
     """
     lookup = vocabulary.select(F.col(condition_col).alias("__wx_condition"),
                                F.col(group_col).alias("__wx_group"))
-    if vocabulary.count() <= max_broadcast_rows:
+    if small_enough_to_broadcast(lookup, lookup.count()):
         lookup = F.broadcast(lookup)
     return lookup
 
