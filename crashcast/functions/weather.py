@@ -21,7 +21,7 @@ def vocabulary_lookup(vocabulary: DataFrame, condition_col="condition", group_co
     """
     lookup = vocabulary.select(F.col(condition_col).alias("__wx_condition"),
                                F.col(group_col).alias("__wx_group"))
-    if small_enough_to_broadcast(lookup, lookup.count()):
+    if small_enough_to_broadcast(lookup):
         lookup = F.broadcast(lookup)
     return lookup
 

@@ -11,8 +11,7 @@ _FIXED = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.D
           T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8}
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Bytes of the rows' values: text and binary by length, fixed-width types by width (one scan)."""
+def _row_bytes(df: DataFrame):
     parts = [F.lit(0)]
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -20,10 +19,20 @@ def measured_bytes(df: DataFrame) -> int:
             parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
         else:
             parts.append(F.lit(_FIXED.get(type(f.dataType), 16)))
-    total = df.agg(F.sum(sum(parts[1:], parts[0])).alias("b")).first()["b"]
-    return int(total or 0)
+    return sum(parts[1:], parts[0])
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of the rows' values: text and binary by length, fixed-width types by width (one scan)."""
+    return int(df.agg(F.sum(_row_bytes(df)).alias("b")).first()["b"] or 0)
+
 
+def small_enough_to_broadcast(df: DataFrame, rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``MAX_BROADCAST_ROWS`` rows and measures at most ``MAX_BROADCAST_BYTES``.
 
-def small_enough_to_broadcast(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``MAX_BROADCAST_ROWS`` rows and measures at most ``MAX_BROADCAST_BYTES``."""
-    return rows <= MAX_BROADCAST_ROWS and measured_bytes(df) <= MAX_BROADCAST_BYTES
+    Without a known row count, rows and bytes are measured in the same scan.
+    """
+    if rows is not None:
+        return rows <= MAX_BROADCAST_ROWS and measured_bytes(df) <= MAX_BROADCAST_BYTES
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    return r["n"] <= MAX_BROADCAST_ROWS and int(r["b"] or 0) <= MAX_BROADCAST_BYTES
