@@ -159,5 +159,7 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     done = [st.getPath().getName() for st in fs.listStatus(root)
             if st.getPath().getName().startswith("batch=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))] if fs.exists(root) else []
+    if not done:
+        raise FileNotFoundError(f"no committed batch under {path} yet")
     return spark.read.parquet(os.path.join(path, max(done)))

@@ -95,21 +95,22 @@ def test_binned_auc_close_to_exact(spark):
     assert binned.thresholds <= 1000 and abs(binned.auc - exact) <= 0.005
 
 
-def test_sampling_reports_obey_their_laws(spark):
-    a = spark.read.parquet(SF + "/accidents.parquet")
+@pytest.mark.parametrize("d", [SF, ODD])
+def test_sampling_reports_obey_their_laws(spark, d):
+    a = spark.read.parquet(d + "/accidents.parquet")
     complete = a.dropna()
     for c, t in a.dtypes:
         if t == "double":
             complete = complete.where(~F.isnan(c))
     M = complete.where("Severity IN (1, 2)").count()
-    over = sampling_reports.oversampled_minority(spark, SF)
+    over = sampling_reports.oversampled_minority(spark, d)
     assert over.count() == M and over.select("row_id").distinct().count() == M
     assert over.select(*ACCIDENT_COLUMN_NAMES).subtract(complete.where("Severity IN (3, 4)")).count() == 0
-    union = sampling_reports.rebalanced_union(spark, SF)
+    union = sampling_reports.rebalanced_union(spark, d)
     major = union.where("Severity IN (1, 2)").select(*ACCIDENT_COLUMN_NAMES)
     assert major.count() == M and major.exceptAll(complete.where("Severity IN (1, 2)")).count() == 0
     assert union.count() == 2 * M
-    sample = sampling_reports.exact_sample(spark, SF, n=3000)
+    sample = sampling_reports.exact_sample(spark, d, n=3000)
     assert sample.count() == 3000 and sample.select("row_id").distinct().count() == 3000
     assert sample.select(*ACCIDENT_COLUMN_NAMES).exceptAll(a).count() == 0
 
@@ -122,8 +123,9 @@ def test_split_and_fold_shares(spark):
         assert 0.29 <= r["count"] / n <= 0.38
 
 
-def test_split_then_rebalance_laws(spark):
-    out = sampling_reports.split_first_then_rebalance(spark, SF)
+@pytest.mark.parametrize("d", [SF, ODD])
+def test_split_then_rebalance_laws(spark, d):
+    out = sampling_reports.split_first_then_rebalance(spark, d)
     train, test = out.where("side = 'train'"), out.where("side = 'test'")
     assert train.join(test, "ID", "left_semi").count() == 0
     assert train.count() == 2 * train.where("Severity IN (1, 2)").count()
