@@ -22,10 +22,12 @@ def filter_classes(df: DataFrame, severity="Severity", majority=NEGATIVE_SEVERIT
 
 
 def with_label(df: DataFrame, severity="Severity", out="Severity_Binary") -> DataFrame:
+    """Add the binary severity label."""
     return df.withColumn(out, severity_binary(severity))
 
 
 def select_model_columns(df: DataFrame, columns=MODEL_INPUT_COLUMNS) -> DataFrame:
+    """The key, the severity and the raw model inputs, in that order."""
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 

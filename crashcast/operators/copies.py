@@ -16,6 +16,7 @@ COPIES = "__copies"
 
 
 def row_key(key="ID", copy_no="copy_no"):
+    """The row key ``<key>#<copy_no>``."""
     return F.concat(F.col(key).cast("string"), F.lit("#"), F.col(copy_no).cast("string"))
 
 

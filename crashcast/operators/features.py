@@ -17,11 +17,13 @@ from crashcast.schema import FEATURE_MEASURES
 
 
 def category_indexer(category: str = "Weather_Grouped", out: str = "Weather_Index") -> StringIndexer:
+    """Index by falling frequency, ties by name; unseen and null values get the last index."""
     return StringIndexer(inputCol=category, outputCol=out, handleInvalid="keep",
                          stringOrderType="frequencyDesc")
 
 
 def category_encoder(index: str = "Weather_Index", out: str = "Weather") -> OneHotEncoder:
+    """Indicator block of width k; the unseen index becomes all zeros."""
     return OneHotEncoder(inputCol=index, outputCol=out, dropLast=True)
 
 
@@ -32,6 +34,7 @@ def assembler(measures=FEATURE_MEASURES, block: str = "Weather", duration: str =
 
 
 def scaler(features: str = "features", out: str = "scaled_features") -> StandardScaler:
+    """Divide each slot by its sample standard deviation, without centring."""
     return StandardScaler(inputCol=features, outputCol=out, withMean=False, withStd=True)
 
 

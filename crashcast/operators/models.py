@@ -58,6 +58,7 @@ LINEAR_ROWS_PER_PARTITION = 500_000
 
 
 def shuffle_width(df: DataFrame) -> int:
+    """The session's shuffle partition count."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -98,6 +99,7 @@ def stable_layout(df: DataFrame, key: str = "ID", partitions: int | None = None)
 
 
 def persisted(df: DataFrame) -> DataFrame:
+    """``df`` kept in memory and on disk (recomputed from lineage if an executor is lost)."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -108,6 +110,7 @@ def score_pairs(model, rows: DataFrame, label: str = LABEL, keep=()) -> DataFram
 
 
 def class1_probability(col: str = "probability"):
+    """Element 1 of a probability or raw-prediction vector column."""
     return vector_to_array(F.col(col))[1]
 
 

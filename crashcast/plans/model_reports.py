@@ -135,6 +135,7 @@ def fit_scoring_model(spark: SparkSession, tables_dir: str):
 
 
 def batch_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accident row scored by a logistic model fitted on the train side; null where an input is missing."""
     model = fit_scoring_model(spark, tables_dir)
     return score_records(model, tables.accidents(spark, tables_dir), tables.weather_groups(spark, tables_dir))
 
@@ -188,5 +189,6 @@ def prepared_study(spark: SparkSession, accidents: DataFrame, vocabulary: DataFr
 
 
 def raw_to_severity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preparation then the modelling study, from raw records to metrics per model, via a written CSV sample."""
     path = workspace.new_folder(spark, "prepared-sample")
     return prepared_study(spark, tables.accidents(spark, tables_dir), tables.weather_groups(spark, tables_dir), path)

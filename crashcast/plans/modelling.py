@@ -38,6 +38,7 @@ def modelling_rows(accidents: DataFrame, vocabulary: DataFrame, complete_only: b
 
 
 def with_side(df: DataFrame, key: str = "ID", side_col: str = "side", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the train/test side of each record, drawn from the hash of its key."""
     return df.withColumn(side_col, split_side(key, 0.8, seed))
 
 
@@ -107,6 +108,7 @@ def metrics_per_model(predicted: DataFrame, names, label: str = "Severity_Binary
 
 
 def with_ratios(cells: DataFrame) -> DataFrame:
+    """Add accuracy, precision, recall and F1, rounded half up from the four cells."""
     tp, fp, fn, tn = (F.col(c) for c in CELL_NAMES)
     return cells.select(*cells.columns,
                         rounded_ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),

@@ -70,11 +70,13 @@ def parsed_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def durations_in_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ID and the whole-second duration; null when either time does not parse."""
     a = tables.accidents(spark, tables_dir)
     return a.select("ID", duration_seconds().alias("Duration_Seconds"))
 
 
 def durations_in_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ID and the duration in fractional minutes; null when either time does not parse."""
     a = tables.accidents(spark, tables_dir)
     return a.select("ID", duration_minutes().alias("Duration_Minutes"))
 
@@ -88,6 +90,7 @@ def unparseable_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def negative_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that end before they start, with the duration in minutes."""
     return profiling.negative_durations(tables.accidents(spark, tables_dir))
 
 
@@ -116,26 +119,32 @@ def stand_in_scores(spark: SparkSession, tables_dir: str, with_group: bool = Fal
 
 
 def stand_in_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four confusion cells of the fixed scoring rule."""
     return metrics.confusion_matrix(stand_in_scores(spark, tables_dir))
 
 
 def stand_in_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells, accuracy, precision, recall and F1 of the fixed scoring rule."""
     return metrics.classification_metrics(stand_in_scores(spark, tables_dir))
 
 
 def stand_in_swapped_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed rule's figures with label and prediction exchanged."""
     return metrics.swapped_order_metrics(stand_in_scores(spark, tables_dir))
 
 
 def stand_in_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact tie-aware AUC of the fixed score, with the class counts."""
     return metrics.roc_auc(stand_in_scores(spark, tables_dir))
 
 
 def stand_in_binned_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of the fixed score from at most 1,000 thresholds."""
     return metrics.roc_auc_binned(stand_in_scores(spark, tables_dir), num_bins=1000)
 
 
 def stand_in_metrics_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed rule's cells and ratios per weather group."""
     return metrics.metrics_by_group(stand_in_scores(spark, tables_dir, with_group=True), "Weather_Grouped")
 
 
@@ -185,14 +194,17 @@ def features_fitted_on_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- CSV exports and files
 
 def export_records_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export record line typed into the declared schema; tokens such as NA stay text."""
     return export_lines.scan_with_schema(tables.export_lines(spark, tables_dir))
 
 
 def export_records_with_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export record line with empty fields and NA-type tokens as null, types inferred."""
     return export_lines.scan_with_tokens_inferred(tables.export_lines(spark, tables_dir))
 
 
 def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines whose field count is not 14, with their file and position."""
     return export_lines.quarantine(tables.export_lines(spark, tables_dir))
 
 
@@ -203,6 +215,7 @@ def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record IDs found on more than one export line, with those lines."""
     return export_lines.duplicate_records(tables.export_lines(spark, tables_dir))
 
 
@@ -222,47 +235,58 @@ def accident_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def complete_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident rows with a value in every column."""
     return cleaning.drop_incomplete(tables.accidents(spark, tables_dir))
 
 
 def accident_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of the accident table."""
     return profiling.table_shape(tables.accidents(spark, tables_dir))
 
 
 def first_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five accident rows by ID."""
     return profiling.preview(tables.accidents(spark, tables_dir), "ID", 5)
 
 
 def accident_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls and NaNs per accident column."""
     return profiling.null_profile(tables.accidents(spark, tables_dir))
 
 
 def repeated_accident_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IDs delivered more than once, with their row counts."""
     return profiling.duplicate_keys(tables.accidents(spark, tables_dir).select("ID"), "ID", "copies")
 
 
 def distinct_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per accident record."""
     return profiling.dedup(tables.accidents(spark, tables_dir), "ID")
 
 
 def complete_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rows per severity, sorted by severity."""
     return profiling.class_counts(cleaning.drop_incomplete(tables.accidents(spark, tables_dir)), "Severity")
 
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per binary severity label."""
     return profiling.label_balance(tables.accidents(spark, tables_dir).select("Severity"))
 
 
 def weather_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct weather text, null included."""
     return profiling.distinct_values(tables.accidents(spark, tables_dir), "Weather_Condition")
 
 
 def weather_vocabulary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather texts the vocabulary does not hold, with their row counts."""
     a = tables.accidents(spark, tables_dir).select("Weather_Condition")
     return profiling.vocabulary_gaps(a, tables.weather_groups(spark, tables_dir))
 
 
 def severity_by_weather_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severe share per weather group over severities 1 to 4."""
     return profiling.severity_by_group(tables.accidents(spark, tables_dir), tables.weather_groups(spark, tables_dir))
 
 
@@ -284,21 +308,26 @@ def severity_by_road_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_stats_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per binary label: rows with a duration and its mean, minimum and maximum."""
     return profiling.duration_stats_by_label(tables.accidents(spark, tables_dir))
 
 
 def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation and range of each numeric model input."""
     return profiling.feature_summary(tables.accidents(spark, tables_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and tail durations per binary label."""
     return profiling.approx_duration_quantiles(tables.accidents(spark, tables_dir))
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact row count and an estimate of the distinct IDs."""
     return profiling.approx_distinct(tables.accidents(spark, tables_dir).select("ID"), "ID", rsd=0.0025)
 
 
 def approx_conditions_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: rows and an estimate of the distinct weather texts."""
     a = tables.accidents(spark, tables_dir).select("State", "Weather_Condition")
     return profiling.approx_distinct_by(a, "State", "Weather_Condition", "conditions", rsd=0.01)

@@ -14,14 +14,17 @@ DEFAULT_SAMPLE_ROWS = preparation.DEFAULT_SAMPLE_ROWS
 
 
 def rebalance_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete, majority, minority and balanced row counts, and distinct minority IDs."""
     return preparation.rebalance_plan(tables.accidents(spark, tables_dir))
 
 
 def oversampled_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many draws with replacement from the complete severe rows as there are complete non-severe rows."""
     return preparation.oversampled_minority(tables.accidents(spark, tables_dir))
 
 
 def rebalanced_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every complete non-severe row once plus as many severe draws with replacement, each with a row_id."""
     return preparation.rebalanced_rows(tables.accidents(spark, tables_dir))
 
 
