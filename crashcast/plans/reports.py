@@ -302,6 +302,13 @@ def severity_by_start_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.severe_share_by(a.select("Severity", hour), "start_hour")
 
 
+def severity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severe share per calendar month (first day of the month) of the parsed start time."""
+    a = tables.accidents(spark, tables_dir)
+    month = F.trunc(F.to_date(parse_timestamp("Start_Time")), "month").alias("start_month")
+    return profiling.severe_share_by(a.select("Severity", month), "start_month")
+
+
 def severity_by_road_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severe share per road-feature flag and value."""
     return profiling.severe_share_by_flag(tables.accidents(spark, tables_dir))
