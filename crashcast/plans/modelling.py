@@ -24,6 +24,7 @@ from crashcast.operators.cleaning import feature_table, model_input_present
 from crashcast.operators.sampling import fold_of, split_side
 
 SINGLE_MODELS = ("logistic_regression", "linear_svm", "random_forest")
+MIN_TUNING_PARTITIONS = 2
 CELL_NAMES = ("tp", "fp", "fn", "tn")
 
 
@@ -135,17 +136,18 @@ def tune_forest(train: DataFrame, trees=mdl.TREES_GRID, depths=mdl.DEPTH_GRID, k
                 seed: int = DEFAULT_SEED, parallelism: int | None = None) -> TunedForest:
     """Three-fold cross-validation (folds by key) of the forest over trees x depths.
 
-    Without ``parallelism``, as many grid points are fitted at once as the
-    cores left free by the training layout allow.
+    The training rows are laid out in at least ``MIN_TUNING_PARTITIONS``
+    partitions (a fixed floor, so the layout never depends on the machine), and
+    by default every grid point of a fold is fitted at once: the short fits
+    fill the cores while the deepest forest still has two partitions to work on.
     """
     rf = mdl.random_forest(seed=seed)
     maps = mdl.forest_grid(rf, trees, depths)
     with_fold = train.withColumn("fold", fold_of(key, 3, seed))
-    parts = mdl.layout_partitions(with_fold)
+    parts = max(mdl.layout_partitions(with_fold), min(MIN_TUNING_PARTITIONS, mdl.shuffle_width(train)))
     folded = mdl.persisted(mdl.stable_layout(with_fold, key, parts))
     if parallelism is None:
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        parallelism = max(1, min(len(maps), cores // parts))
+        parallelism = len(maps)
     try:
         result = mdl.cross_validate(folded, feat.feature_stages(), rf, maps, "fold", parallelism=parallelism,
                                     seed=seed)
