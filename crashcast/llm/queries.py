@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm import contamination, hidden_markov, languages, licenses, near_duplicates, personal_data, quality, web_archive
+from crashcast.llm import contamination, hidden_markov, languages, licenses, near_duplicates, personal_data, quality, repeated_passages, web_archive
 from crashcast.llm.byte_pairs import Codec
 from crashcast.sources.tables import read_table
 from crashcast.sources.workspace import new_folder
@@ -35,6 +35,11 @@ def _fold(divisor: int = 5):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 
 
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document when strings of 200 bytes that start anywhere else are removed."""
+    return repeated_passages.without_repeats(read_table(spark, tables_dir, "documents"))
+
+
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a hidden Markov model, next to that of single words.
 
