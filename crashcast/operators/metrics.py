@@ -92,12 +92,12 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
     per_score = scored.groupBy(F.col(score).alias("__s")).agg(
         F.count_if(l == 1).alias("pos"), F.count_if(l == 0).alias("neg"))
     distinct = per_score.count()
-    grouping = distinct // num_bins if num_bins > 0 else 0
+    grouping = -(-distinct // num_bins) if num_bins > 0 else 0
     if grouping >= 2:
         ranked = ordered_prefix_sums(per_score, "__s", [], descending=True, rows=distinct)
         per_score = ranked.groupBy((F.col("__rank") / F.lit(grouping)).cast("bigint").alias("__bin")).agg(
             F.max("__s").alias("__s"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    # At most 2 * num_bins rows remain, so windows over them are a small local job.
+    # At most num_bins rows remain, so windows over them are a small local job.
     w = Window.orderBy(F.col("__s").desc()).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev = Window.orderBy(F.col("__s").desc())

@@ -5,6 +5,7 @@ out deterministically before fitting (hash-partitioned and sorted by key), so a
 seeded forest is the same on every run whatever the input file layout.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -13,7 +14,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomFores
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,33 +55,29 @@ def random_forest(features: str = FEATURES, label: str = LABEL, num_trees: int =
 
 
 ROWS_PER_PARTITION = 20_000
-LINEAR_ROWS_PER_PARTITION = 500_000
-
-
-def shuffle_width(df: DataFrame) -> int:
-    """The session's shuffle partition count."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+SMALL_LAYOUT_PARTITIONS = 64
+LARGE_ROWS_PER_PARTITION = 500_000
 
 
 def layout_partitions(df: DataFrame, rows: int | None = None) -> int:
-    """Partitions for fitting: about ``ROWS_PER_PARTITION`` rows each, at most the shuffle width.
+    """Partitions for fitting, from the row count alone, as a forest's draws follow the layout.
 
-    Iterative fits run one job per step, so on small data fewer partitions cut
-    per-task overhead; on large data the shuffle width (sized for the cluster) wins.
+    The first 64 partitions hold about 20,000 rows each.  Rows beyond that add one
+    partition for every 500,000, so that large tables get no needlessly small tasks.
     """
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = df.count() if rows is None else rows
-    return max(1, min(width, -(-n // ROWS_PER_PARTITION)))
+    small = SMALL_LAYOUT_PARTITIONS * ROWS_PER_PARTITION
+    return max(1, -(-min(n, small) // ROWS_PER_PARTITION) + -(-max(0, n - small) // LARGE_ROWS_PER_PARTITION))
 
 
-def partitions_for(estimator, rows: int, width: int) -> int | None:
+def partitions_for(estimator, rows: int) -> int | None:
     """Partitions an estimator fits best on, or None to keep the layout as it is.
 
     Linear models run one small job per optimiser step, so they are dominated
     by per-task overhead until partitions hold hundreds of thousands of rows.
     """
     if isinstance(estimator, (LogisticRegression, LinearSVC)):
-        return max(1, min(width, -(-rows // LINEAR_ROWS_PER_PARTITION)))
+        return max(1, -(-rows // LARGE_ROWS_PER_PARTITION))
     return None
 
 
@@ -130,23 +127,35 @@ class GridResult:
 
 
 def cross_validate(train: DataFrame, stages: list, rf: RandomForestClassifier, maps: list,
-                   fold_col: str = "fold", label: str = LABEL, parallelism: int = 4,
-                   seed: int = DEFAULT_SEED) -> GridResult:
-    """Fit ``stages + [rf]`` on two folds and score the third, for every grid point.
+                   fold_col: str = "fold", label: str = LABEL, parallelism: int = 4) -> GridResult:
+    """Fit ``stages + [rf]`` on all folds but one and score that one, for every grid point.
 
-    Feature stages are refitted inside each fold.  The score is the exact ROC
+    Feature stages are fitted once per fold, and its scaled rows serve all grid points.  The score is the exact ROC
     AUC of the class-1 raw score; ties go to the first point in grid order.
     The winner is refitted on all training rows.
     """
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=Pipeline(stages=list(stages) + [rf]), estimatorParamMaps=maps,
-                        evaluator=evaluator, foldCol=fold_col, parallelism=parallelism, seed=seed)
-    model = cv.fit(train)
-    aucs = [float(a) for a in model.avgMetrics]
-    best = max(range(len(aucs)), key=lambda i: (aucs[i], -i))
+    folds = [r[0] for r in train.select(fold_col).distinct().orderBy(fold_col).collect()]
+    total = [0.0] * len(maps)
+    for fold in folds:
+        learning, held_out = train.where(F.col(fold_col) != fold), train.where(F.col(fold_col) == fold)
+        fitted = Pipeline(stages=list(stages)).fit(learning)
+        learning, held_out = persisted(fitted.transform(learning)), persisted(fitted.transform(held_out))
+        try:
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                aucs = list(pool.map(lambda m: evaluator.evaluate(rf.fit(learning, m).transform(held_out)), maps))
+        finally:
+            learning.unpersist()
+            held_out.unpersist()
+        total = [t + a for t, a in zip(total, aucs)]
+    means = [t / max(1, len(folds)) for t in total]
+    best = max(range(len(maps)), key=lambda i: (means[i], -i))
+    fitted = Pipeline(stages=list(stages)).fit(train)
+    forest = rf.fit(fitted.transform(train), maps[best])
     points = [(int(m[rf.numTrees]), int(m[rf.maxDepth])) for m in maps]
-    return GridResult(points, aucs, best, model.bestModel)
+    return GridResult(points, means, best, PipelineModel(stages=[*fitted.stages, forest]))
+
 
 def score_records(model, records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Score every record: probability and prediction, both null where a model input is missing.

@@ -48,11 +48,13 @@ def oversample(df: DataFrame, n_draws: int, key_col: str, row_id_col: str = "row
     parts = max(spark.sparkContext.defaultParallelism, -(-n_draws // DRAWS_PER_PARTITION))
     draws = spark.range(0, n_draws, numPartitions=parts).select(
         F.col("id").alias("__draw"), F.pmod(key_hash("draw", F.col("id"), seed), F.lit(m)).alias("__idx"))
-    picked = draws.join(indexed, "__idx").select(key_col, "__draw")
-    # A small population drawn many times would make the join by key skewed; when its
-    # measured size is small it is broadcast instead, so the draws never move.
-    population = F.broadcast(df) if small_enough_to_broadcast(df, m) else df
-    out = picked.join(population, key_col).select(*df.columns, "__draw")
+    if small_enough_to_broadcast(df, m):
+        # A small population drawn many times would send all draws to a few tasks, so its
+        # rows are broadcast with their index and the draws stay where they are.
+        out = draws.join(F.broadcast(indexed.join(df, key_col)), "__idx").select(*df.columns, "__draw")
+    else:
+        picked = draws.join(indexed, "__idx").select(key_col, "__draw")
+        out = picked.join(df, key_col).select(*df.columns, "__draw")
     return out.withColumn(row_id_col, F.concat(F.col(key_col).cast("string"), F.lit("@"),
                                                F.col("__draw").cast("string"))).drop("__draw")
 
@@ -136,11 +138,14 @@ def keyed_copies(df: DataFrame, key: str = "ID", row_id_col: str = "row_id") ->
 
 def sample_rows(df: DataFrame, n: int, key: str = "ID", row_id_col: str = "row_id",
                 seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``n`` of the rows of ``df`` without replacement; copies are separate candidates."""
-    total = df.count()
-    keyed = keyed_copies(df, key, row_id_col)
-    narrow = keyed_copies(df.select(key), key, row_id_col).select(row_id_col)
-    return sample_exact(keyed, n, row_id_col, seed, rows=total, keys=narrow)
+    """Exactly ``n`` of the rows of ``df`` without replacement; copies are separate candidates.
+
+    Keys alone decide; whole rows are fetched for the chosen keys only.
+    """
+    narrow = keyed_copies(df.select(key), key, row_id_col)
+    chosen = checkpointed(sample_exact(narrow, n, row_id_col, seed, rows=df.count()))
+    rows = keyed_copies(df.join(chosen.select(key).distinct(), key, "left_semi").select(*df.columns), key, row_id_col)
+    return rows.join(chosen.select(row_id_col), row_id_col, "left_semi").select(*df.columns, row_id_col)
 
 
 def split_then_rebalance(df: DataFrame, key: str = "ID", severity: str = "Severity",

@@ -11,13 +11,14 @@ from crashcast.functions.labels import severity_binary
 from crashcast.functions.missing import all_present
 from crashcast.functions.timestamps import duration_minutes
 from crashcast.functions.weather import with_weather_group
+from crashcast.functions.hashing import DEFAULT_SEED
 from crashcast.operators import profiling
 from crashcast.operators import models as mdl
 from crashcast.operators.models import score_records
 from crashcast.operators.sampling import split_then_rebalance
 from crashcast.plans import modelling, preparation
 from crashcast.plans.modelling import modelling_rows, with_side
-from crashcast.schema import ACCIDENT_SCHEMA, FEATURE_MEASURES, MEASURE_RENAMES, RAW_FEATURE_MEASURES
+from crashcast.schema import ACCIDENT_SCHEMA, FEATURE_MEASURES, MEASURE_RENAMES, MODEL_INPUT_COLUMNS, RAW_FEATURE_MEASURES
 from crashcast.sources import csv_files, tables, workspace
 
 
@@ -65,8 +66,12 @@ def severity_study(records: DataFrame, vocabulary: DataFrame) -> Study:
 
 
 def study_from_records(spark: SparkSession, records: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Held-out metrics per model of the study over ``records``."""
-    return severity_study(records, vocabulary).metrics
+    """Held-out metrics per model of the study over ``records``; its two profiles are written to the shared folder."""
+    study = severity_study(records, vocabulary)
+    folder = workspace.new_folder(spark, "severity-study")
+    study.label_counts.write.parquet(f"{folder}/label_counts")
+    study.weather_values.write.parquet(f"{folder}/weather_values")
+    return study.metrics
 
 
 def logistic_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,9 +162,9 @@ def true_mix_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records_with_inputs(accidents: DataFrame) -> DataFrame:
-    """Accident rows (all columns) whose measures and duration are present."""
+    """Model inputs of the accident rows whose measures and duration are present."""
     ok = all_present(accidents, RAW_FEATURE_MEASURES) & duration_minutes().isNotNull()
-    return accidents.where(ok)
+    return accidents.where(ok).select(*MODEL_INPUT_COLUMNS)
 
 
 def _feature_rows_of(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -173,22 +178,35 @@ def _feature_rows_of(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
 SAMPLE_SCHEMA = T.StructType(ACCIDENT_SCHEMA.fields + [T.StructField("row_id", T.StringType())])
 
 
-def prepared_study(spark: SparkSession, accidents: DataFrame, vocabulary: DataFrame, sample_path: str,
+def sample_folder(spark: SparkSession, accidents: DataFrame, n: int) -> str:
+    """The shared folder of the sample of ``n`` rows of just these records, from one scan of them."""
+    row = accidents.agg(F.count(F.lit(1)).alias("rows"),
+                        F.sum(F.xxhash64(*accidents.columns).cast("decimal(38,0)")).alias("content")).first()
+    name = f"{row['rows']}-{row['content'] or 0}-{n}-{DEFAULT_SEED}"
+    return f"{workspace.shared_root(spark)}/crashcast/prepared-samples/{name}"
+
+
+def prepared_study(spark: SparkSession, accidents: DataFrame, vocabulary: DataFrame, folder: str,
                    n: int = preparation.DEFAULT_SAMPLE_ROWS) -> DataFrame:
     """Preparation then modelling as one job, restartable from the written sample.
 
-    When ``sample_path`` already holds a finished sample it is read instead of
+    When ``folder`` already holds a finished sample it is read instead of
     being drawn again.  The sample is split by source ID, so copies of one
     record never fall on both sides.
     """
-    if not workspace.exists(spark, f"{sample_path}/_SUCCESS"):
-        # A run that failed before committing left no data files there, so appending completes it.
-        preparation.balanced_sample(accidents, n, sample_path, mode="append")
-    sample = csv_files.read_csv(spark, sample_path, schema=SAMPLE_SCHEMA, multi_line=True)
+    path = workspace.committed_attempt(spark, folder)
+    if path is None:
+        path = workspace.new_attempt(folder)
+        preparation.balanced_sample(accidents, n, path)
+    sample = csv_files.read_csv(spark, path, schema=SAMPLE_SCHEMA, multi_line=True)
     return modelling.study_metrics(modelling_rows(sample, vocabulary))
 
 
 def raw_to_severity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preparation then the modelling study, from raw records to metrics per model, via a written CSV sample."""
-    path = workspace.new_folder(spark, "prepared-sample")
-    return prepared_study(spark, tables.accidents(spark, tables_dir), tables.weather_groups(spark, tables_dir), path)
+    """Preparation then the modelling study, from raw records to metrics per model, via a written CSV sample.
+
+    A second run over the same records goes on from the first one's sample.
+    """
+    accidents = tables.accidents(spark, tables_dir)
+    folder = sample_folder(spark, accidents, preparation.DEFAULT_SAMPLE_ROWS)
+    return prepared_study(spark, accidents, tables.weather_groups(spark, tables_dir), folder)

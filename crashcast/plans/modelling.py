@@ -57,7 +57,6 @@ def fit_on_features(train: DataFrame, chosen: dict, key: str = "ID") -> tuple[Pi
     deviations and models do not depend on how the input happened to be split.
     """
     rows = train.count()
-    width = mdl.shuffle_width(train)
     laid_out = mdl.persisted(mdl.stable_layout(train, key, mdl.layout_partitions(train, rows)))
     try:
         stages = feat.fit_feature_stages(laid_out)
@@ -67,7 +66,7 @@ def fit_on_features(train: DataFrame, chosen: dict, key: str = "ID") -> tuple[Pi
 
             def fit(item):
                 name, est = item
-                parts = mdl.partitions_for(est, rows, width)
+                parts = mdl.partitions_for(est, rows)
                 data = scaled.coalesce(parts) if parts is not None and parts < have else scaled
                 return name, est.fit(data)
 
@@ -144,13 +143,12 @@ def tune_forest(train: DataFrame, trees=mdl.TREES_GRID, depths=mdl.DEPTH_GRID, k
     rf = mdl.random_forest(seed=seed)
     maps = mdl.forest_grid(rf, trees, depths)
     with_fold = train.withColumn("fold", fold_of(key, 3, seed))
-    parts = max(mdl.layout_partitions(with_fold), min(MIN_TUNING_PARTITIONS, mdl.shuffle_width(train)))
+    parts = max(mdl.layout_partitions(with_fold), MIN_TUNING_PARTITIONS)
     folded = mdl.persisted(mdl.stable_layout(with_fold, key, parts))
     if parallelism is None:
         parallelism = len(maps)
     try:
-        result = mdl.cross_validate(folded, feat.feature_stages(), rf, maps, "fold", parallelism=parallelism,
-                                    seed=seed)
+        result = mdl.cross_validate(folded, feat.feature_stages(), rf, maps, "fold", parallelism=parallelism)
     finally:
         folded.unpersist()
     return TunedForest(result, result.model)

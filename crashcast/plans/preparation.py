@@ -44,10 +44,10 @@ class BalancedSample:
 
 def balanced_union(records: DataFrame, key: str = "ID", seed: int = DEFAULT_SEED,
                    tokens=MISSING_TOKENS) -> tuple[DataFrame, DataFrame, int]:
-    """Complete rows, and the checkpointed balanced union of 2M rows with ``row_id``; returns M too."""
+    """Complete rows, and the checkpointed balanced union of 2M keys with severity and ``row_id``; returns M too."""
     cleaned = tokens_as_missing(records, tokens) if tokens is not None else records
     complete = drop_incomplete(cleaned)
-    union, M = rebalance(complete, key=key, seed=seed)
+    union, M = rebalance(complete.select(key, "Severity"), key=key, seed=seed)
     return complete, checkpointed(union), M
 
 
@@ -56,6 +56,8 @@ def balanced_sample(records: DataFrame, n: int = DEFAULT_SAMPLE_ROWS, out_path:
                     mode: str = "errorifexists") -> BalancedSample:
     """Run the preparation job; writes the sample as CSV to ``out_path`` when given.
 
+    The severity counts before and after, the sample's shape and its first rows go to ``<out_path>_reports``.
+
     ``mode='overwrite'`` replaces an existing folder; by default one is an error.
 
     Raises when the minority is empty or the balanced union holds fewer than ``n`` rows.
@@ -63,12 +65,17 @@ def balanced_sample(records: DataFrame, n: int = DEFAULT_SAMPLE_ROWS, out_path:
     complete, union, M = balanced_union(records, key, seed, tokens)
     if 2 * M < n:
         raise SampleTooLarge(f"the balanced table holds {2 * M} rows, fewer than the {n} asked for")
-    sample = sample_exact(union, n, "row_id", seed, rows=2 * M)
+    drawn = sample_exact(union, n, "row_id", seed, rows=2 * M).select(key, "row_id")
+    rows = complete.join(drawn.select(key).distinct(), key, "left_semi").select(*complete.columns).distinct()
+    sample = checkpointed(rows.join(drawn, key).select(*complete.columns, "row_id"))
+    result = BalancedSample(sample=sample, complete_counts=profiling.class_counts(complete),
+                            sample_counts=profiling.class_counts(sample), shape=profiling.table_shape(sample),
+                            head=profiling.preview(sample, "row_id"), path=out_path)
     if out_path is not None:
+        for name in ("complete_counts", "sample_counts", "shape", "head"):
+            write_csv(getattr(result, name), f"{out_path}_reports/{name}", mode)
         write_csv(sample, out_path, mode)
-    return BalancedSample(sample=sample, complete_counts=profiling.class_counts(complete),
-                          sample_counts=profiling.class_counts(sample), shape=profiling.table_shape(sample),
-                          head=profiling.preview(sample, "row_id"), path=out_path)
+    return result
 
 
 def rebalance_plan(records: DataFrame, key: str = "ID") -> DataFrame:

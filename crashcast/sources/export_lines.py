@@ -15,16 +15,17 @@ from pyspark.sql import types as T
 from crashcast.functions.missing import MISSING_TOKENS
 from crashcast.schema import EXPORT_HEADER, EXPORT_SCHEMA
 
-# A quoted section: an opening quote, then non-quotes or doubled quotes, then the
-# closing quote or the end of the line for a field that is never closed.
-QUOTED_SECTION = r'"(?:[^"]|"")*+(?:"|$)'
+# A quoted section: a quote that opens a field, then non-quotes or doubled quotes, then the
+# closing quote or the end of the line for a field that is never closed.  A quote
+# inside an unquoted field is plain text.
+QUOTED_SECTION = r'(^|,)"(?:[^"]|"")*+(?:"|$)'
 _NULL_MARKER = "\u0001<null>\u0001"
 _TEXT = "__text"
 
 
 def field_count(text: Column) -> Column:
     """Number of CSV fields in a line of text."""
-    return F.size(F.split(F.regexp_replace(text, QUOTED_SECTION, ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(text, QUOTED_SECTION, "$1"), ",", -1))
 
 
 def record_lines(lines: DataFrame, line_col: str = "line", line_no_col: str | None = "line_no",

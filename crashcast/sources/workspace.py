@@ -32,3 +32,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def new_attempt(folder: str) -> str:
+    """A path of its own for one try at writing ``folder``; a failed try never mixes with the next."""
+    return os.path.join(folder, f"attempt-{uuid.uuid4().hex}")
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt at ``folder`` that was written to its end."""
+    tries = (os.path.join(folder, name) for name in children(spark, folder) if name.startswith("attempt-"))
+    return next((path for path in tries if exists(spark, os.path.join(path, "_SUCCESS"))), None)

@@ -4,7 +4,7 @@ Every job reads a file-based stream, keeps its progress (processed files and
 operator state) in a checkpoint folder and writes to a sink that a restart
 neither duplicates nor loses: file sinks record committed batches in their own
 log, complete-mode aggregates overwrite the sink with the whole result, and
-``foreachBatch`` writers replace the output folder of their batch id.
+``foreachBatch`` writers read back only the committed attempt of each batch id.
 
 No watermark is set: records may arrive months late and are never dropped, so
 the aggregation state holds one row per key (a few thousand days or groups),
@@ -55,15 +55,13 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def write_batch_once(df: DataFrame, folder: str) -> None:
-    """Write ``df`` to ``folder`` unless a committed write is already there.
+    """Write ``df`` as a new attempt under ``folder`` unless a committed one is already there.
 
     A replayed micro-batch finds its earlier, committed output and writes
-    nothing; an attempt that failed before committing left no data files, so
-    appending completes it.
+    nothing.  What an attempt left that failed before committing is never read.
     """
-    if workspace.exists(df.sparkSession, os.path.join(folder, "_SUCCESS")):
-        return
-    df.write.mode("append").parquet(folder)
+    if workspace.committed_attempt(df.sparkSession, folder) is None:
+        df.write.parquet(workspace.new_attempt(folder))
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -145,21 +143,20 @@ def ingested_exports(stream: DataFrame, run: StreamRun) -> None:
     _finish(q)
 
 
+def _committed_batches(spark: SparkSession, path: str) -> list[str]:
+    batches = (os.path.join(path, name) for name in workspace.children(spark, path) if name.startswith("batch="))
+    return [attempt for folder in batches if (attempt := workspace.committed_attempt(spark, folder))]
+
+
 def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Rows of an append sink (file sink or per-batch folders, batch column dropped)."""
+    """Rows of an append sink: a file sink, or the committed batches of a per-batch one."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
-    return df.drop("batch") if "batch" in df.columns else df
+    return reader.parquet(*(_committed_batches(spark, path) or [path]))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The latest committed batch of a complete-mode sink: the current whole result."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [st.getPath().getName() for st in fs.listStatus(root)
-            if st.getPath().getName().startswith("batch=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))] if fs.exists(root) else []
+    done = _committed_batches(spark, path)
     if not done:
         raise FileNotFoundError(f"no committed batch under {path} yet")
-    return spark.read.parquet(os.path.join(path, max(done)))
+    return spark.read.parquet(done[-1])

@@ -20,6 +20,14 @@ def random_field(rnd: random.Random) -> str:
     return "".join(rnd.choice(ALPHABET) for _ in range(rnd.randint(1, 12)))
 
 
+def test_field_count_with_stray_quotes(spark):
+    rnd = random.Random(12)
+    lines = ['a 5" pipe, x,b', *("".join(rnd.choices(ALPHABET, k=rnd.randint(1, 20))) for _ in range(3000))]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = df.select("line", export_lines.field_count(df.line).alias("n")).collect()
+    assert [r.n for r in got] == [len(next(csv.reader([r.line]))) for r in got]
+
+
 def test_parser_matches_python_csv(spark):
     rnd = random.Random(11)
     width = 5

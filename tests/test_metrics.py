@@ -61,12 +61,20 @@ def test_auc_matches_brute_force_and_binned_is_close(spark):
     exact = metrics.roc_auc(df).first().auc
     assert exact == pytest.approx(brute_auc(rows), abs=1e-12)
     binned = metrics.roc_auc_binned(df, num_bins=20).first()
-    assert binned.thresholds <= 40
+    assert binned.thresholds <= 20
     assert abs(binned.auc - exact) < 0.02
     full = metrics.roc_auc_binned(df, num_bins=1000).first()
     assert full.auc == pytest.approx(exact, abs=1e-9)
 
 
+@pytest.mark.parametrize("distinct", [1500, 1999, 2500])
+def test_binned_auc_keeps_its_cap(spark, distinct):
+    df = spark.range(distinct).selectExpr("cast(id as double) score", "cast(id * 7919 % 1000 < 500 as double) label")
+    binned = metrics.roc_auc_binned(df).first()
+    assert binned.thresholds <= 1000
+    assert abs(binned.auc - metrics.roc_auc(df).first().auc) < 0.005
+
+
 def test_prefix_sums_over_many_ranges_match_brute_force(spark):
     rnd = random.Random(3)
     values = rnd.sample(range(100000), 500)

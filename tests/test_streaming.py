@@ -61,3 +61,15 @@ def test_export_ingest_processes_each_file_once(spark):
     got = jobs.read_sink(spark, os.path.join(run.sink, "records"))
     assert got.count() == expected.count()
     assert got.select("line_id").distinct().count() == expected.count()
+
+
+def test_replayed_batch_ignores_an_uncommitted_attempt(spark):
+    _, run = fresh()
+    folder = os.path.join(run.sink, "batch=000000000000")
+    rows = spark.range(10)
+    jobs.write_batch_once(rows, folder)
+    attempt = os.path.join(folder, os.listdir(folder)[0])
+    os.rename(os.path.join(attempt, "_SUCCESS"), os.path.join(attempt, "_moved"))
+    jobs.write_batch_once(rows, folder)
+    jobs.write_batch_once(rows, folder)
+    assert sorted(r.id for r in jobs.read_sink(spark, run.sink).collect()) == list(range(10))
