@@ -8,7 +8,7 @@ folder itself; the session must name one.
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,6 +26,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_root(spark), "crashcast", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back, which cuts its lineage.
+
+    It takes far less disk than a checkpoint, which isn't compressed.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (via the Hadoop API, so any scheme works)."""
     jvm = spark.sparkContext._jvm
