@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashcast.sources.workspace import stored
+
 LENGTH = 200
 Q = 64
 PLACE_BITS = 24
@@ -176,9 +178,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     isn't gathered: hashes of its single strings are counted instead.
     """
     id_type = texts.schema["id"].dataType.simpleString()
-    every = texts.mapInArrow(_segment_rows, f"id {id_type}, hash long, bucket long, content long, first long, n long").checkpoint()
+    every = stored(texts.mapInArrow(_segment_rows, f"id {id_type}, hash long, bucket long, content long, first long, n long"), "segments")
     shared = every.groupBy("bucket").count().where("count > 1").select("bucket")
-    every = every.join(shared, "bucket").checkpoint()
+    every = stored(every.join(shared, "bucket"), "shared-segments")
     kinds = (every.groupBy("bucket", "content")
              .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "hash", "first", "n")).alias("one")).checkpoint())
     whole = (every.join(kinds.where("copies > 1").select("bucket", "content"), ["bucket", "content"])
