@@ -90,5 +90,6 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = documents.select("doc_id", personal_data.fit(documents).spans(F.col("text")).alias("all"))
     found = found.withColumn("base", F.filter("all", lambda s: s["by_pattern"]))
     places = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(places("base").cast("binary"), 256).alias("base_sha256"), places("all").alias("spans"))
