@@ -21,11 +21,6 @@ def filter_classes(df: DataFrame, severity="Severity", majority=NEGATIVE_SEVERIT
     return df.withColumn(side_col, class_side(severity, majority, minority)).where(F.col(side_col).isNotNull())
 
 
-def with_label(df: DataFrame, severity="Severity", out="Severity_Binary") -> DataFrame:
-    """Add the binary severity label."""
-    return df.withColumn(out, severity_binary(severity))
-
-
 def select_model_columns(df: DataFrame, columns=MODEL_INPUT_COLUMNS) -> DataFrame:
     """The key, the severity and the raw model inputs, in that order."""
     return df.select(*[F.col(f"`{c}`") for c in columns])
@@ -36,15 +31,15 @@ def rename_measures(df: DataFrame, renames=MEASURE_RENAMES) -> DataFrame:
     return df.withColumnsRenamed(dict(renames))
 
 
-def feature_table(accidents: DataFrame, vocabulary: DataFrame, key="ID") -> DataFrame:
-    """The modelling table: key, binary label, unit-free measures, weather group, duration.
+def feature_table(accidents: DataFrame, vocabulary: DataFrame, keep=("ID",)) -> DataFrame:
+    """The modelling table: the columns to ``keep``, binary label, unit-free measures, weather group, duration.
 
     One projection over the records plus a broadcast lookup of the weather
     vocabulary; every input row gives one output row.
     """
     grouped = with_weather_group(accidents, vocabulary)
     return grouped.select(
-        F.col(key),
+        *keep,
         severity_binary("Severity").alias("Severity_Binary"),
         *[F.col(raw).alias(MEASURE_RENAMES[raw]) for raw in
           ("Distance_mi", "Humidity_pct", "Pressure_in", "Temperature_F", "Visibility_mi",

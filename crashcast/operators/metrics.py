@@ -16,21 +16,23 @@ from crashcast.operators.ranking import ordered_prefix_sums
 CELLS = ("tp", "fp", "fn", "tn")
 
 
-def _cells(label, prediction):
+def confusion_cells(label, prediction, prefix: str = ""):
+    """Aggregates that count the four confusion cells, named ``tp``, ``fp``, ``fn`` and ``tn`` after ``prefix``."""
     l, p = F.col(label), F.col(prediction)
-    return [F.count_if((l == 1) & (p == 1)).alias("tp"), F.count_if((l == 0) & (p == 1)).alias("fp"),
-            F.count_if((l == 1) & (p == 0)).alias("fn"), F.count_if((l == 0) & (p == 0)).alias("tn")]
+    return [F.count_if((l == lv) & (p == pv)).alias(prefix + c)
+            for c, lv, pv in (("tp", 1, 1), ("fp", 0, 1), ("fn", 1, 0), ("tn", 0, 0))]
 
 
 def confusion_matrix(pairs: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Always four rows ``(label, prediction, n)`` over 0.0 and 1.0, zero cells included."""
-    one = pairs.agg(*_cells(label, prediction))
+    one = pairs.agg(*confusion_cells(label, prediction))
     cells = [F.struct(F.lit(lv).alias("label"), F.lit(pv).alias("prediction"), F.col(c).alias("n"))
              for lv, pv, c in ((0.0, 0.0, "tn"), (0.0, 1.0, "fp"), (1.0, 0.0, "fn"), (1.0, 1.0, "tp"))]
     return one.select(F.explode(F.array(*cells)).alias("c")).select("c.label", "c.prediction", "c.n")
 
 
-def _ratios(swapped: bool = False):
+def ratios(swapped: bool = False):
+    """Accuracy, precision, recall and F1, rounded half up from the four cells."""
     tp, fp, fn, tn = (F.col(c) for c in CELLS)
     n = tp + fp + fn + tn
     prec_den, rec_den = (tp + fn, tp + fp) if swapped else (tp + fp, tp + fn)
@@ -42,17 +44,17 @@ def _ratios(swapped: bool = False):
 def classification_metrics(pairs: DataFrame, label: str = "label", prediction: str = "prediction",
                            with_n: bool = True) -> DataFrame:
     """One row: (n,) tp, fp, fn, tn, accuracy, precision, recall and F1 of class 1."""
-    one = pairs.agg(*_cells(label, prediction))
+    one = pairs.agg(*confusion_cells(label, prediction))
     n = [(F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n")] if with_n else []
-    return one.select(*n, *CELLS, *_ratios())
+    return one.select(*n, *CELLS, *ratios())
 
 
 def metrics_by_group(pairs: DataFrame, group: str, label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """Per ``group`` value: n, the four cells and the four rounded ratios."""
-    per = pairs.groupBy(group).agg(*_cells(label, prediction))
+    per = pairs.groupBy(group).agg(*confusion_cells(label, prediction))
     n = (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n")
-    return per.select(group, n, *CELLS, *_ratios())
+    return per.select(group, n, *CELLS, *ratios())
 
 
 def swapped_order_metrics(pairs: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -60,8 +62,8 @@ def swapped_order_metrics(pairs: DataFrame, label: str = "label", prediction: st
 
     Accuracy and F1 are unchanged; precision becomes TP/(TP+FN) and recall TP/(TP+FP).
     """
-    one = pairs.agg(*_cells(label, prediction))
-    return one.select(*_ratios(swapped=True))
+    one = pairs.agg(*confusion_cells(label, prediction))
+    return one.select(*ratios(swapped=True))
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -82,6 +84,23 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
                       F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("negatives"))
 
 
+def threshold_metrics(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Per distinct score, taken as the lowest one that counts as class 1: cells, precision, recall and F1.
+
+    Scores must not be missing.  Rows below a threshold are running sums over
+    the distinct scores, so no row is compared with any threshold.
+    """
+    l = F.col(label)
+    per_score = scored.groupBy(F.col(score).alias("threshold")).agg(F.count_if(l == 1).alias("pos"),
+                                                                    F.count_if(l == 0).alias("neg"))
+    total = per_score.agg(F.count(F.lit(1)).alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).first()
+    ranked = ordered_prefix_sums(per_score, "threshold", ["pos", "neg"], rows=total["n"])
+    cells = ranked.select("threshold", (F.lit(total["pos"]) - F.col("__before_pos")).alias("tp"),
+                          (F.lit(total["neg"]) - F.col("__before_neg")).alias("fp"),
+                          F.col("__before_pos").alias("fn"), F.col("__before_neg").alias("tn"))
+    return cells.select("*", *ratios()).drop("accuracy")
+
+
 def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label",
                    num_bins: int = 1000) -> DataFrame:
     """AUC from at most ``num_bins`` thresholds: consecutive distinct scores (highest first) are

@@ -157,17 +157,17 @@ def cross_validate(train: DataFrame, stages: list, rf: RandomForestClassifier, m
     return GridResult(points, means, best, PipelineModel(stages=[*fitted.stages, forest]))
 
 
-def score_records(model, records: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Score every record: probability and prediction, both null where a model input is missing.
+def score_records(model, records: DataFrame, vocabulary: DataFrame, keep=("ID",)) -> DataFrame:
+    """Score every record: the columns to ``keep``, probability and prediction, both null where a model input is missing.
 
     Missing inputs are carried through the vector stages as NaN and the outputs
     masked afterwards, so all rows are scored in one pass.
     """
     stages = [s.copy({s.handleInvalid: "keep"}) if isinstance(s, VectorAssembler) else s for s in model.stages]
     lenient = PipelineModel(stages=stages)
-    table = feature_table(records, vocabulary)
+    table = feature_table(records, vocabulary, keep)
     present = model_input_present(table)
     out = lenient.transform(table.withColumn("__present", present))
     ok = F.col("__present")
-    return out.select("ID", F.when(ok, class1_probability()).alias("probability"),
+    return out.select(*keep, F.when(ok, class1_probability()).alias("probability"),
                       F.when(ok, F.col("prediction").cast("double")).alias("prediction"))

@@ -133,14 +133,16 @@ ROAD_FEATURES = ["Amenity", "Bump", "Crossing", "Give_Way", "Junction", "No_Exit
 def severe_share_by_flag(df: DataFrame, flags=ROAD_FEATURES) -> DataFrame:
     """Per road-feature flag and its value (true, false or null): rows, severe rows and severe share.
 
-    One scan: each row is expanded into one (flag, value) pair per flag before a
-    single aggregation.
+    All flags are counted in one aggregation, whose single row is then expanded.
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("present")) for f in flags]))
     s = F.col("Severity")
-    scoped = df.where(s.isin(*NEGATIVE_SEVERITIES, *POSITIVE_SEVERITIES)).select("Severity", pairs.alias("p"))
-    return (scoped.groupBy(F.col("p.feature").alias("feature"), F.col("p.present").alias("present"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(s.isin(*POSITIVE_SEVERITIES)).alias("severe"))
+    scoped = df.where(s.isin(*NEGATIVE_SEVERITIES, *POSITIVE_SEVERITIES))
+    cases = [(f, v, F.col(f).eqNullSafe(F.lit(v))) for f in flags for v in (True, False, None)]
+    one = scoped.agg(*[F.struct(F.lit(f).alias("feature"), F.lit(v).cast("boolean").alias("present"),
+                                F.count_if(here).alias("rows"),
+                                F.count_if(here & s.isin(*POSITIVE_SEVERITIES)).alias("severe")).alias(f"c{i}")
+                       for i, (f, v, here) in enumerate(cases)])
+    return (one.select(F.inline(F.array(*one.columns))).where("rows > 0")
             .withColumn("severe_share", F.col("severe") / F.col("rows")))
 
 

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashcast.functions.labels import severity_binary
 from crashcast.functions.missing import all_present
 from crashcast.functions.timestamps import duration_minutes
-from crashcast.functions.weather import with_weather_group
 from crashcast.functions.hashing import DEFAULT_SEED
 from crashcast.operators import profiling
 from crashcast.operators import models as mdl
+from crashcast.operators.cleaning import feature_table
 from crashcast.operators.models import score_records
 from crashcast.operators.sampling import split_then_rebalance
 from crashcast.plans import modelling, preparation
 from crashcast.plans.modelling import modelling_rows, with_side
-from crashcast.schema import ACCIDENT_SCHEMA, FEATURE_MEASURES, MEASURE_RENAMES, MODEL_INPUT_COLUMNS, RAW_FEATURE_MEASURES
-from crashcast.sources import csv_files, tables, workspace
+from crashcast.schema import ACCIDENT_SCHEMA, FEATURE_MEASURES, MODEL_INPUT_COLUMNS, RAW_FEATURE_MEASURES
+from crashcast.sources import csv_files, export_lines, tables, workspace
 
 
 def _rows(spark, tables_dir, complete_only=False):
@@ -83,6 +82,11 @@ def logistic_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.col("prediction").cast("double"))
 
 
+def _slot_names(stages: PipelineModel) -> list[str]:
+    """Names of the feature vector's slots; weather slots as ``Weather=<group>``."""
+    return [*FEATURE_MEASURES, *(f"Weather={g}" for g in stages.stages[0].labels), "Duration_Minutes"]
+
+
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and per-slot coefficients of the logistic model fitted on all rows with inputs.
 
@@ -92,8 +96,7 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = _rows(spark, tables_dir)
     stages, fitted = modelling.fit_on_features(rows, {"lr": mdl.logistic_regression()})
-    labels = stages.stages[0].labels
-    names = list(FEATURE_MEASURES) + [f"Weather={g}" for g in labels] + ["Duration_Minutes"]
+    names = _slot_names(stages)
     lr = fitted["lr"]
     coefs = lr.coefficients.toArray().tolist()
     data = [("intercept", -1, float(lr.intercept))] + [(names[i], i, float(c)) for i, c in enumerate(coefs)]
@@ -123,6 +126,21 @@ def forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.col("prediction").cast("double"))
 
 
+def forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the forest of :func:`forest_predictions` relies on each of its nine inputs, most important first.
+
+    An input's importance is its share of the forest's decrease in Gini impurity; weather counts as one input.
+    """
+    train, _ = _train_test(spark, tables_dir)
+    stages, fitted = modelling.fit_on_features(train, {"rf": mdl.random_forest(num_trees=100, max_depth=5)})
+    share = dict.fromkeys((*FEATURE_MEASURES, "Weather", "Duration_Minutes"), 0.0)
+    for slot, value in zip(_slot_names(stages), fitted["rf"].featureImportances.toArray()):
+        share[slot.split("=")[0]] += float(value)
+    ranked = sorted(share.items(), key=lambda item: (-item[1], item[0]))
+    return spark.createDataFrame([(name, value, rank) for rank, (name, value) in enumerate(ranked, 1)],
+                                 "feature string, importance double, rank int")
+
+
 def test_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression fitted on train; ID, label and prediction of every test row."""
     train, test = _train_test(spark, tables_dir)
@@ -130,14 +148,40 @@ def test_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.score_pairs(fitted["lr"], stages.transform(test), keep=("ID",))
 
 
-def fit_scoring_model(spark: SparkSession, tables_dir: str):
-    """Feature stages and logistic model fitted on the train side, as one pipeline model."""
-    train, _ = _train_test(spark, tables_dir)
+def logistic_pipeline(train: DataFrame) -> PipelineModel:
+    """Feature stages and logistic model fitted on ``train``, as one model that can be saved."""
     stages, fitted = modelling.fit_on_features(train, {"lr": mdl.logistic_regression()})
-    return PipelineModel(stages=list(stages.stages) + [fitted["lr"]])
+    return PipelineModel(stages=[*stages.stages, fitted["lr"]])
+
 
+def fit_scoring_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The logistic pipeline of the train side."""
+    return logistic_pipeline(_train_test(spark, tables_dir)[0])
 
 
+def new_export_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severity scores of newly exported records, by a logistic model of all accidents with every input.
+
+    The model is saved in a shared folder and loaded again to score.  Lines with a wrong
+    field count are set aside next to it.  Scores are null where an input is missing.
+    """
+    vocabulary = tables.weather_groups(spark, tables_dir)
+    folder = workspace.new_folder(spark, "export-scores")
+    logistic_pipeline(_rows(spark, tables_dir)).write().save(f"{folder}/model")
+    records, broken = export_lines.ingest(tables.export_lines(spark, tables_dir))
+    broken.write.parquet(f"{folder}/quarantine")
+    return score_records(PipelineModel.load(f"{folder}/model"), records, vocabulary, keep=("line_id", "ID"))
+
+
+def later_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three classifiers trained on accidents before 2023, measured on each later month."""
+    return modelling.later_month_metrics(tables.accidents(spark, tables_dir), tables.weather_groups(spark, tables_dir))
+
+
+def split_leak_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far rebalancing before a row-wise split flatters a deep forest, next to a split by record."""
+    return modelling.split_leak_effect(tables.accidents(spark, tables_dir), tables.weather_groups(spark, tables_dir))
+
 
 def batch_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every accident row scored by a logistic model fitted on the train side; null where an input is missing."""
@@ -154,7 +198,7 @@ def true_mix_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = tables.accidents(spark, tables_dir)
     vocab = tables.weather_groups(spark, tables_dir)
     sided = split_then_rebalance(_records_with_inputs(a))
-    modelled = _feature_rows_of(sided, vocab)
+    modelled = feature_table(sided, vocab, keep=("ID", "side", "row_id"))
     train = modelled.where(F.col("side") == "train")
     test = modelled.where(F.col("side") == "test")
     stages, fitted = modelling.fit_on_features(train, modelling.estimators(), key="row_id")
@@ -167,14 +211,6 @@ def _records_with_inputs(accidents: DataFrame) -> DataFrame:
     return accidents.where(ok).select(*MODEL_INPUT_COLUMNS)
 
 
-def _feature_rows_of(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Feature table of records that carry side and row_id, keeping both."""
-    grouped = with_weather_group(records, vocabulary)
-    return grouped.select("ID", severity_binary("Severity").alias("Severity_Binary"),
-                          *[F.col(raw).alias(new) for raw, new in MEASURE_RENAMES.items()],
-                          "Weather_Grouped", duration_minutes().alias("Duration_Minutes"), "side", "row_id")
-
-
 SAMPLE_SCHEMA = T.StructType(ACCIDENT_SCHEMA.fields + [T.StructField("row_id", T.StringType())])
 
 

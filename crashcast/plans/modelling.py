@@ -17,24 +17,27 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.hashing import DEFAULT_SEED
 from crashcast.functions.missing import all_present
-from crashcast.functions.rounding import rounded_ratio
+from crashcast.functions.timestamps import parse_timestamp
 from crashcast.operators import features as feat
+from crashcast.operators import metrics
 from crashcast.operators import models as mdl
 from crashcast.operators.cleaning import feature_table, model_input_present
-from crashcast.operators.sampling import fold_of, split_side
+from crashcast.operators.sampling import fold_of, rebalance, split_side
+from crashcast.schema import MODEL_INPUT_COLUMNS
+from crashcast.sources.workspace import stored
 
 SINGLE_MODELS = ("logistic_regression", "linear_svm", "random_forest")
 MIN_TUNING_PARTITIONS = 2
-CELL_NAMES = ("tp", "fp", "fn", "tn")
 
 
-def modelling_rows(accidents: DataFrame, vocabulary: DataFrame, complete_only: bool = False) -> DataFrame:
+def modelling_rows(accidents: DataFrame, vocabulary: DataFrame, complete_only: bool = False,
+                   keep=("ID",)) -> DataFrame:
     """The feature table without rows missing a model input.
 
     With ``complete_only`` only records with a value in every source column are used.
     """
     source = accidents.where(all_present(accidents)) if complete_only else accidents
-    table = feature_table(source, vocabulary)
+    table = feature_table(source, vocabulary, keep)
     return table.where(model_input_present(table))
 
 
@@ -92,29 +95,14 @@ def predictions_of(stages: PipelineModel | None, fitted: dict, rows: DataFrame,
     return scored.select(*kept)
 
 
-def metrics_per_model(predicted: DataFrame, names, label: str = "Severity_Binary") -> DataFrame:
-    """One row per model: the four cells on the rows and the four rounded ratios."""
-    l = F.col(label)
-    aggs = []
-    for name in names:
-        p = F.col(f"pred_{name}")
-        aggs += [F.count_if((l == 1) & (p == 1)).alias(f"{name}__tp"), F.count_if((l == 0) & (p == 1)).alias(f"{name}__fp"),
-                 F.count_if((l == 1) & (p == 0)).alias(f"{name}__fn"), F.count_if((l == 0) & (p == 0)).alias(f"{name}__tn")]
-    one = predicted.agg(*aggs)
-    entries = [F.struct(F.lit(name).alias("model"), *[F.col(f"{name}__{c}").alias(c) for c in CELL_NAMES])
+def metrics_per_model(predicted: DataFrame, names, label: str = "Severity_Binary", by=()) -> DataFrame:
+    """One row per model, for each value of the columns ``by``: the four cells and the four rounded ratios."""
+    counted = predicted.groupBy(*by).agg(
+        *[c for name in names for c in metrics.confusion_cells(label, f"pred_{name}", f"{name}__")])
+    entries = [F.struct(F.lit(name).alias("model"), *[F.col(f"{name}__{c}").alias(c) for c in metrics.CELLS])
                for name in names]
-    cells = one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return with_ratios(cells)
-
-
-def with_ratios(cells: DataFrame) -> DataFrame:
-    """Add accuracy, precision, recall and F1, rounded half up from the four cells."""
-    tp, fp, fn, tn = (F.col(c) for c in CELL_NAMES)
-    return cells.select(*cells.columns,
-                        rounded_ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
-                        rounded_ratio(tp, tp + fp).alias("precision"),
-                        rounded_ratio(tp, tp + fn).alias("recall"),
-                        rounded_ratio(F.lit(2) * tp, F.lit(2) * tp + fp + fn).alias("f1"))
+    cells = counted.select(*by, F.explode(F.array(*entries)).alias("e")).select(*by, "e.*")
+    return cells.select("*", *metrics.ratios())
 
 
 def compare_models(rows: DataFrame, names=SINGLE_MODELS, key: str = "ID", seed: int = DEFAULT_SEED) -> DataFrame:
@@ -125,6 +113,50 @@ def compare_models(rows: DataFrame, names=SINGLE_MODELS, key: str = "ID", seed:
     return metrics_per_model(predictions_of(stages, fitted, test), list(names))
 
 
+def later_month_metrics(accidents: DataFrame, vocabulary: DataFrame, cutoff: str = "2023-01-01 00:00:00",
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train on accidents that start before ``cutoff``; metrics per calendar month from then on, and model.
+
+    Group numbering and scaling come from the earlier accidents as well.
+    """
+    rows = modelling_rows(accidents, vocabulary, keep=("ID", parse_timestamp("Start_Time").alias("start")))
+    early = F.col("start") < F.lit(cutoff).cast("timestamp_ntz")
+    stages, fitted = fit_on_features(rows.where(early).drop("start"), estimators(seed=seed))
+    later = rows.where(~early).withColumn("month", F.trunc("start", "month"))
+    found = metrics_per_model(predictions_of(stages, fitted, later, keep=("month", "Severity_Binary")),
+                              SINGLE_MODELS, by=("month",))
+    severe = F.col("tp") + F.col("fn")
+    return found.select("month", "model", (severe + F.col("fp") + F.col("tn")).alias("n"), severe.alias("severe"),
+                        *found.columns[2:])
+
+
+def split_leak_effect(accidents: DataFrame, vocabulary: DataFrame, num_trees: int = 100, max_depth: int = 20,
+                      seed: int = DEFAULT_SEED) -> DataFrame:
+    """A deep forest on the rebalanced table, split row by row and split by record.
+
+    Split by row, copies of a severe accident reach both sides, so that the forest is tested on
+    accidents it has seen.  ``leaked_test_rows`` counts these.
+    """
+    complete = accidents.where(all_present(accidents)).select(*MODEL_INPUT_COLUMNS)
+    balanced, _ = rebalance(complete, seed=seed)
+    rows = stored(modelling_rows(balanced, vocabulary, keep=("ID", "row_id")), "balanced-features")
+    result = None
+    for name, key in (("by_row", "row_id"), ("by_record", "ID")):
+        sided = with_side(rows, key, seed=seed)
+        train, test = sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
+        forest = {"forest": mdl.random_forest(num_trees=num_trees, max_depth=max_depth, seed=seed)}
+        stages, fitted = fit_on_features(train, forest, key="row_id")
+        per_id = sided.groupBy("ID").agg(F.count_if(F.col("side") == "train").alias("train"),
+                                         F.count_if(F.col("side") == "test").alias("test"))
+        size = per_id.agg(F.sum("train").alias("train_rows"), F.sum("test").alias("test_rows"),
+                          F.sum(F.when(F.col("train") > 0, F.col("test")).otherwise(0)).alias("leaked_test_rows")).first()
+        found = metrics_per_model(predictions_of(stages, fitted, test), ["forest"]).drop("model")
+        one = found.select(F.lit(name).alias("split"), *[F.lit(v).cast("long").alias(c) for c, v in size.asDict().items()],
+                           *found.columns)
+        result = one if result is None else result.union(one)
+    return result
+
+
 @dataclass
 class TunedForest:
     grid: mdl.GridResult
@@ -168,9 +200,9 @@ def tuned_forest_metrics(rows: DataFrame, trees=mdl.TREES_GRID, depths=mdl.DEPTH
     train, test = sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
     tuned = tune_forest(train, trees, depths, key, seed)
     t, d = tuned.grid.points[tuned.grid.best_index]
-    metrics = metrics_per_model(predictions_of(None, {"random_forest_cv": tuned.model}, test), ["random_forest_cv"])
-    return metrics.select(F.lit(t).cast("int").alias("num_trees"), F.lit(d).cast("int").alias("max_depth"),
-                          *[c for c in metrics.columns if c != "model"])
+    held_out = metrics_per_model(predictions_of(None, {"random_forest_cv": tuned.model}, test), ["random_forest_cv"])
+    return held_out.select(F.lit(t).cast("int").alias("num_trees"), F.lit(d).cast("int").alias("max_depth"),
+                           *[c for c in held_out.columns if c != "model"])
 
 
 def study_metrics(rows: DataFrame, trees=mdl.TREES_GRID, depths=mdl.DEPTH_GRID, key: str = "ID",

@@ -143,6 +143,11 @@ def stand_in_binned_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.roc_auc_binned(stand_in_scores(spark, tables_dir), num_bins=1000)
 
 
+def stand_in_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells, precision, recall and F1 of the severe class at every cutoff of the fixed score."""
+    return metrics.threshold_metrics(stand_in_scores(spark, tables_dir))
+
+
 def stand_in_metrics_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed rule's cells and ratios per weather group."""
     return metrics.metrics_by_group(stand_in_scores(spark, tables_dir, with_group=True), "Weather_Grouped")

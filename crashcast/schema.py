@@ -66,6 +66,18 @@ MEASURE_RENAMES = {
     "Precipitation_in": "Precipitation",
 }
 
+# Columns that the published accident CSV spells with their unit in parentheses.
+PUBLISHED_NAMES = {
+    "Distance_mi": "Distance(mi)",
+    "Temperature_F": "Temperature(F)",
+    "Wind_Chill_F": "Wind_Chill(F)",
+    "Humidity_pct": "Humidity(%)",
+    "Pressure_in": "Pressure(in)",
+    "Visibility_mi": "Visibility(mi)",
+    "Wind_Speed_mph": "Wind_Speed(mph)",
+    "Precipitation_in": "Precipitation(in)",
+}
+
 # Raw model inputs in the order the modelling table keeps them.
 MODEL_INPUT_COLUMNS = [
     "ID", "Severity", "Start_Time", "End_Time", "Distance_mi", "Humidity_pct",
@@ -101,8 +113,3 @@ EXPORT_COLUMNS = [
 ]
 EXPORT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in EXPORT_COLUMNS])
 EXPORT_HEADER = ",".join(n for n, _ in EXPORT_COLUMNS)
-
-
-def ddl(schema: T.StructType) -> str:
-    """DDL text of a schema, e.g. for ``from_csv``."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import types as T
 
 from crashcast.functions.missing import MISSING_TOKENS
+from crashcast.schema import ACCIDENT_SCHEMA, PUBLISHED_NAMES
 from crashcast.sources import csv_files, export_lines
 from crashcast.sources.export_lines import field_count
 
@@ -69,3 +70,18 @@ def test_round_trip_keeps_every_value(spark):
     def norm(r):
         return tuple("nan" if isinstance(v, float) and v != v else v for v in r)
     assert sorted(map(norm, back), key=repr) == sorted(map(norm, df.collect()), key=repr)
+
+
+def test_published_file_is_read_by_column_name(spark, tmp_path):
+    names = [PUBLISHED_NAMES.get(f.name, f.name) for f in ACCIDENT_SCHEMA.fields][::-1]
+    # Made-up record with a comma, quotes and a line break in its texts.
+    record = {"ID": "A-1", "Severity": 3, "Distance(mi)": 0.25, "Humidity(%)": None, "Street": " Main, St ",
+              "Description": 'said "stop"\nthen left', "Junction": True, "extra": "x"}
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "extra"]])
+    text = {n: None if record.get(n) is None else str(record[n]) for n in schema.names}
+    csv_files.write_csv(spark.createDataFrame([text], schema), str(tmp_path / "published"))
+    found = csv_files.read_published(spark, str(tmp_path / "published"))
+    assert found.schema == ACCIDENT_SCHEMA
+    r, = found.collect()
+    assert (r.ID, r.Severity, r.Distance_mi, r.Humidity_pct, r.Street, r.Description, r.Junction) == (
+        "A-1", 3, 0.25, None, " Main, St ", 'said "stop"\nthen left', True)
