@@ -8,6 +8,7 @@ which grows with the corpus, stays a distributed table that is joined to the tex
 """
 
 from collections import Counter
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -38,17 +39,21 @@ def classes_of(words: list[bytes]) -> np.ndarray:
 
 
 class Steps:
-    """Sequences side by side, longest first: at step ``t``, the first ``active[t]`` still run."""
+    """Sequences side by side, longest first, laid out step by step.
+
+    ``seen`` holds the classes of all sequences at the first step, then of those that
+    reach the second, and so on; step ``t`` lies between ``cut[t]`` and ``cut[t + 1]``.
+    """
 
     def __init__(self, sequences: list[np.ndarray]):
         sizes = np.array([len(s) for s in sequences])
         self.order = np.argsort(-sizes, kind="stable")
-        self.starts = (np.cumsum(sizes) - sizes)[self.order]
-        self.flat = np.concatenate(sequences)
-        self.active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
-
-    def at(self, t: int) -> np.ndarray:
-        return self.flat[self.starts[:self.active[t]] + t]
+        sizes = sizes[self.order]
+        step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.seen = np.concatenate([sequences[k] for k in self.order])[np.argsort(step, kind="stable")]
+        self.active = np.bincount(step)
+        self.cut = [0, *np.cumsum(self.active).tolist()]
+        self.sequence = np.arange(len(step)) - np.repeat(self.cut[:-1], self.active)
 
 
 class HiddenMarkov:
@@ -61,39 +66,41 @@ class HiddenMarkov:
         self.emit = rng.random((CLASSES + 1, STATES)) + 0.5
         self.emit /= self.emit.sum(0)
 
+    def _forward(self, steps: Steps, emitted: np.ndarray, keep: bool) -> tuple[np.ndarray | None, np.ndarray]:
+        """Scaled forward probabilities (if they are to be kept) and scales of every token."""
+        alphas = np.empty_like(emitted) if keep else None
+        scales, ones, alpha = np.empty(len(emitted)), np.ones(STATES), None
+        for lo, hi in pairwise(steps.cut):
+            alpha = (self.start if alpha is None else alpha[:hi - lo] @ self.move) * emitted[lo:hi]
+            scale = np.dot(alpha, ones, out=scales[lo:hi])
+            alpha /= scale[:, None]
+            if keep:
+                alphas[lo:hi] = alpha
+        return alphas, scales
+
     def log10_probability(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Exact likelihood of every sequence of classes."""
         steps = Steps(sequences)
-        result = np.zeros(len(sequences))
-        alpha = None
-        for t, n in enumerate(steps.active):
-            alpha = (self.start if alpha is None else alpha[:n] @ self.move) * self.emit[steps.at(t)]
-            scale = alpha.sum(1)
-            alpha /= scale[:, None]
-            result[:n] += np.log10(scale)
-        back = np.empty_like(result)
-        back[steps.order] = result
-        return back
+        _, scales = self._forward(steps, self.emit[steps.seen], keep=False)
+        result = np.empty(len(sequences))
+        result[steps.order] = np.bincount(steps.sequence, np.log10(scales), len(sequences))
+        return result
 
     def expected(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected counts of starts, moves and emissions over some sequences."""
         steps = Steps(sequences)
-        alphas, scales = [], []
-        for t, n in enumerate(steps.active):
-            alpha = (alphas[-1][:n] @ self.move if alphas else self.start) * self.emit[steps.at(t)]
-            scales.append(alpha.sum(1, keepdims=True))
-            alphas.append(alpha / scales[-1])
-        moves, seen = np.zeros_like(self.move), [steps.at(t) for t in range(len(alphas))]
-        beta = np.ones_like(alphas[-1])
-        for t in range(len(alphas) - 1, 0, -1):
-            ahead = self.emit[seen[t]] * beta / scales[t]
-            alphas[t] *= beta
-            moves += alphas[t - 1][:len(ahead)].T @ ahead
-            beta = np.concatenate([ahead @ self.move.T, np.ones((len(alphas[t - 1]) - len(ahead), STATES))])
-        alphas[0] *= beta
-        likely, seen = np.concatenate(alphas), np.concatenate(seen)
-        emitted = np.stack([np.bincount(seen, likely[:, k], CLASSES + 1) for k in range(STATES)], 1)
-        return alphas[0].sum(0), moves * self.move, emitted
+        ahead = self.emit[steps.seen]
+        alphas, scales = self._forward(steps, ahead, keep=True)
+        ahead /= scales[:, None]
+        betas, back = np.ones_like(alphas), self.move.T.copy()
+        for before, lo, hi in zip(steps.cut[-3::-1], steps.cut[-2::-1], steps.cut[::-1]):
+            ahead[lo:hi] *= betas[lo:hi]
+            np.dot(ahead[lo:hi], back, out=betas[before:before + hi - lo])
+        later = np.arange(steps.cut[1], len(alphas))
+        moves = alphas[later - np.repeat(steps.active[:-1], steps.active[1:])].T @ ahead[later]
+        alphas *= betas
+        emitted = np.stack([np.bincount(steps.seen, alphas[:, k], CLASSES + 1) for k in range(STATES)], 1)
+        return alphas[:steps.cut[1]].sum(0), moves * self.move, emitted
 
     def updated(self, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> "HiddenMarkov":
         """The model that fits these counts, smoothed towards even moves and the classes' overall shares."""
