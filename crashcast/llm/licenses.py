@@ -1,7 +1,8 @@
 """Licences of documents, by the sentences that state them.
 
 Each sentence of a text is put in normal form (lower-case words and numbers) and
-looked up among known licence sentences.  The sequence of their identifiers is then matched
+looked up among known licence sentences.  A line may end a sentence or wrap it, so known
+sentences start and end at any line of theirs.  The sequence of their identifiers is then matched
 against ordered rules.  The first rule that fits at a place wins and uses up
 the sentences it matched.
 """
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Sentence identifier and the sentence's normal form; ``*`` stands for up to twelve words.
+#: Sentence identifier and the sentence's normal form; ``*`` stands for any words up to the sentence's end.
+#: Sentences end at ``;`` and ``:`` too.
 SENTENCES = [
     ("mit_name", "released under the mit license"),
     ("mit_name", "licensed under the mit license"),
@@ -21,13 +23,13 @@ SENTENCES = [
     ("mit_grant", "permission is hereby granted free of charge to any person obtaining a copy of this software *"),
     ("notice_kept", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
     ("as_is", "the software is provided as is without warranty of any kind *"),
-    ("as_is", "this software is provided by the copyright holders and contributors as is *"),
+    ("as_is", "this software is provided by * as is *"),
     ("apache_name", "licensed under the apache license version 2 0"),
     ("apache_name", "licensed under the apache license version 2 0 the license"),
     ("apache_terms", "you may not use this file except in compliance with the license"),
     ("gpl3_name", "this work is licensed under the gnu general public license version 3"),
     ("gpl3_name", "licensed under the gnu general public license version 3"),
-    ("gpl_grant", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license *"),
+    ("gpl_grant", "you can redistribute it and or modify it under the terms of the gnu general public license *"),
     ("gpl_copy", "you should have received a copy of the gnu general public license *"),
     ("bsd_grant", "redistribution and use in source and binary forms with or without modification are permitted *"),
     ("bsd_names", "neither the name of * may be used to endorse or promote products *"),
@@ -42,6 +44,8 @@ SENTENCES = [
 RULES = [
     ("MIT", ["mit_name", "mit_grant", "notice_kept", "as_is"]),
     ("MIT", ["mit_grant", "notice_kept", "as_is"]),
+    ("BSD-3-Clause", ["reserved", "bsd_grant", "bsd_names", "as_is"]),
+    ("BSD-2-Clause", ["reserved", "bsd_grant", "as_is"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_names", "as_is"]),
     ("BSD-2-Clause", ["bsd_grant", "as_is"]),
     ("Apache-2.0", ["apache_name", "apache_terms"]),
@@ -58,7 +62,8 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
-SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.!?;:](?=\S))+")
+#: Ends at a mark before white space and at a line without words.
+SENTENCE = re.compile(r"(?:[^.!?;:\n]+|[.!?;:](?=\S)|\n(?![^\w\n]*(?:\n|\Z)))+")
 FOUND = T.ArrayType(T.StructType([T.StructField("license", T.StringType()), T.StructField("start", T.LongType()),
                                   T.StructField("end", T.LongType()), T.StructField("sentences", T.LongType())]))
 ARROW_FOUND = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("sentences", pa.int64())]))
@@ -68,24 +73,48 @@ def normal_form(sentence: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
 
+def _pattern(sentence: str, whole_lines: str) -> str:
+    """Expression for a known sentence in lines of normal form.
+
+    ``*`` stops before a line that is a known sentence by itself, and before one that starts this sentence anew.
+    """
+    parts = [part.strip().replace(" ", "[ \n]") for part in sentence.split("*")]
+    words = rf"(?:[^\n]|\n(?!(?:{whole_lines})$|{parts[0]}\b))*"
+    if not parts[-1]:
+        return rf"{rf'\b{words}?[ \n]'.join(parts[:-1])}\b{words}"
+    return rf"\b{words}?[ \n]".join(parts)
+
+
 class Rules:
     """Known sentences and ordered rules, ready for lookups."""
 
     def __init__(self, sentences=SENTENCES, rules=RULES):
-        self.exact = {text: name for name, text in sentences if "*" not in text}
-        self.open = [(name, re.compile("(?: [^ ]+){0,12}".join(map(re.escape, text.split(" *")))))
-                     for name, text in sentences if "*" in text]
-        self.longest = 40 + max(len(text.split()) for _, text in sentences)
+        sentences = sorted(sentences, key=lambda s: ("*" in s[1], -len(s[1])))
+        whole_lines = "|".join(text for _, text in sentences if "*" not in text) or "(?!)"
+        self.names = [name for name, _ in sentences]
+        self.known = re.compile("|".join(f"^({_pattern(text, whole_lines)})$" for _, text in sentences), re.MULTILINE)
         self.rules = rules
         #: Every known sentence holds one of these words.
         self.marks = re.compile("licen[sc]ed|license|permission|permitted|copyright|reserved|software|endorse", re.IGNORECASE)
 
+    def sentences(self, text: str) -> list[tuple[str, int, int]]:
+        """Identifiers of the known sentences in a text, with their first character and the one after their last."""
+        found = []
+        for sentence in SENTENCE.finditer(text):
+            if not self.marks.search(sentence[0]):
+                continue
+            lines = [(m, form) for m in re.finditer("[^\n]+", sentence[0]) if (form := normal_form(m[0]))]
+            forms, line, at = "\n".join(form for _, form in lines), 0, 0
+            for m in self.known.finditer(forms):
+                first = line = line + forms.count("\n", at, m.start())
+                line, at = line + forms.count("\n", m.start(), m.end()), m.end()
+                start = lines[first][0].end() - len(lines[first][0][0].lstrip())
+                found.append((self.names[m.lastindex - 1], sentence.start() + start, sentence.start() + lines[line][0].end()))
+        return found
+
     def sentence(self, text: str) -> str | None:
-        """Identifier of a known sentence."""
-        if len(text) > 2000 or not self.marks.search(text):
-            return None
-        form = normal_form(text)
-        return self.exact.get(form) or next((name for name, p in self.open if p.fullmatch(form)), None)
+        """Identifier of the first known sentence."""
+        return next((name for name, _, _ in self.sentences(text)), None)
 
     def find(self, text: str | None) -> list[dict]:
         """Licences in order of appearance, with the characters that state them.
@@ -94,14 +123,12 @@ class Rules:
         """
         if not text or not self.marks.search(text):
             return []
-        known = [(name, m) for m in SENTENCE.finditer(text) if (name := self.sentence(m[0]))]
-        names, found, at = [name for name, _ in known], [], 0
+        known = self.sentences(text)
+        names, found, at = [name for name, _, _ in known], [], 0
         while at < len(names):
             licence, parts = next(((x, p) for x, p in self.rules if names[at:at + len(p)] == p), (None, [None]))
             if licence:
-                first, last = known[at][1], known[at + len(parts) - 1][1]
-                start = first.start() + len(first[0]) - len(first[0].lstrip())
-                found.append({"license": licence, "start": start, "end": last.end(), "sentences": len(parts)})
+                found.append({"license": licence, "start": known[at][1], "end": known[at + len(parts) - 1][2], "sentences": len(parts)})
             at += len(parts)
         return found
 

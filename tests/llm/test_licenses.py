@@ -1,5 +1,7 @@
 """Licence statements in texts made up for the test."""
 
+import pytest
+
 from crashcast.llm.licenses import Rules, document_licenses
 
 MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files: enjoy.\n"
@@ -25,3 +27,81 @@ def test_longer_rules_win_and_every_known_sentence_is_recognised():
     assert [(f["license"], f["sentences"]) for f in rules.find("Released under the MIT License.\n" + MIT)] == [("MIT", 4)]
     for name, text in SENTENCES:
         assert rules.sentence(text.replace("*", "some words")) == name
+
+
+FULL_MIT = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+
+BSD_GRANT = """Copyright (c) 2020, A. Person
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+"""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+"""
+BSD_AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED."""
+
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+
+
+@pytest.mark.parametrize("prefix", ["", "# ", " * "])
+@pytest.mark.parametrize("text, licence, sentences, first, last", [
+    (FULL_MIT, "MIT", 3, "Permission is", "NONINFRINGEMENT"),
+    (BSD_GRANT + BSD_NAMES + BSD_AS_IS, "BSD-3-Clause", 4, "All rights", "DISCLAIMED"),
+    (BSD_GRANT + BSD_AS_IS, "BSD-2-Clause", 3, "All rights", "DISCLAIMED"),
+    (GPL, "GPL", 2, "you can", "this program"),
+    (GPL.replace("software:", "software;"), "GPL", 2, "you can", "this program"),
+])
+def test_full_wrapped_texts(text, licence, sentences, first, last, prefix):
+    text = "\n".join(prefix + line for line in text.split("\n"))
+    found, = Rules().find(text)
+    assert (found["license"], found["sentences"]) == (licence, sentences)
+    stated = text[found["start"]:found["end"]]
+    assert stated.lstrip("#* ").startswith(first) and stated.endswith(last)
+
+
+def test_notices_on_lines_without_full_stops_stay_apart():
+    text = "Some title\nReleased under the MIT License\nThe software is provided as is, without warranty of any kind\nLicensed under CC BY 4.0\nmore"
+    assert [(f["license"], text[f["start"]:f["end"]]) for f in Rules().find(text)] == [
+        ("MIT", "Released under the MIT License"), ("CC-BY-4.0", "Licensed under CC BY 4.0")]
