@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 STATES = 8
 CLASSES = 1 << 13
 END = CLASSES
-FIRST_DOCUMENTS = 1500
-FIRST_PASSES = 12
-FULL_PASSES = 2
+#: Training ends when a pass raises the log10 likelihood by less than this for each token.
+SETTLED = 0.001
 FREQUENT_WORDS = 100_000
 GROUP_TOKENS = 400_000
 COUNTER_WORDS = 300_000
@@ -86,8 +85,8 @@ class HiddenMarkov:
         result[steps.order] = np.bincount(steps.sequence, np.log10(scales), len(sequences))
         return result
 
-    def expected(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts of starts, moves and emissions over some sequences."""
+    def expected(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected counts of starts, moves and emissions over some sequences, and their log10 likelihood."""
         steps = Steps(sequences)
         ahead = self.emit[steps.seen]
         alphas, scales = self._forward(steps, ahead, keep=True)
@@ -99,8 +98,8 @@ class HiddenMarkov:
         later = np.arange(steps.cut[1], len(alphas))
         moves = alphas[later - np.repeat(steps.active[:-1], steps.active[1:])].T @ ahead[later]
         alphas *= betas
-        emitted = np.stack([np.bincount(steps.seen, alphas[:, k], CLASSES + 1) for k in range(STATES)], 1)
-        return alphas[:steps.cut[1]].sum(0), moves * self.move, emitted
+        emitted = np.stack([np.bincount(steps.seen, alphas[:, k], len(self.emit)) for k in range(STATES)], 1)
+        return alphas[:steps.cut[1]].sum(0), moves * self.move, emitted, float(np.log10(scales).sum())
 
     def updated(self, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> "HiddenMarkov":
         """The model that fits these counts, smoothed towards even moves and the classes' overall shares."""
@@ -113,12 +112,12 @@ class HiddenMarkov:
         return new
 
 
-def _groups(texts):
-    """Word lists of consecutive texts, up to about ``GROUP_TOKENS`` words together."""
+def _groups(sequences):
+    """Lists of consecutive sequences, up to about ``GROUP_TOKENS`` tokens together."""
     group, size = [], 0
-    for text in texts:
-        group.append(words_of(text.as_py()))
-        size += len(group[-1]) + 1
+    for sequence in sequences:
+        group.append(sequence)
+        size += len(sequence) + 1
         if size > GROUP_TOKENS:
             yield group
             group, size = [], 0
@@ -126,30 +125,54 @@ def _groups(texts):
         yield group
 
 
-def baum_welch_pass(model: HiddenMarkov, texts: DataFrame) -> HiddenMarkov:
-    """One pass over column ``text``: every task adds up its expected counts, then Spark sums those of the tasks.
+def training_sequences(texts: DataFrame) -> DataFrame:
+    """Classes of column ``text`` as 32-bit numbers in column ``classes``, stored for all passes.
 
-    Texts of more than ``SEGMENT`` words are taken in segments here, to bound a task's memory.
+    Texts of more than ``SEGMENT`` words are cut into segments, to bound a task's memory.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    names = [f"s{k}" for k in range(STATES)]
+    def encode(batches):
+        for batch in batches:
+            parts = [c[at:at + SEGMENT].astype(np.int32).tobytes() for text in batch["text"]
+                     for c in [classes_of(words_of(text.as_py()))] for at in range(0, len(c), SEGMENT)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["classes"])
+
+    return texts.select("text").mapInArrow(encode, "classes binary").checkpoint()
+
+
+def baum_welch_pass(model: HiddenMarkov, sequences: DataFrame) -> tuple[HiddenMarkov, float]:
+    """One pass over :func:`training_sequences`: the next model, and the log10 likelihood under the given one.
+
+    Every task adds up its expected counts, then Spark sums those of the tasks.
+    """
+    shared = sequences.sparkSession.sparkContext.broadcast(model)
+    names, size = [f"s{k}" for k in range(STATES)], len(model.emit)
 
     def count(batches):
-        total = np.zeros((CLASSES + 2 + STATES, STATES))
-        for batch in batches:
-            for group in _groups(batch["text"]):
-                parts = [part for words in group for c in [classes_of(words)]
-                         for part in np.split(c, range(SEGMENT, len(c), SEGMENT))]
-                start, moves, emitted = shared.value.expected(parts)
-                total += np.concatenate([emitted, start[None], moves])
+        total = np.zeros((size + 2 + STATES, STATES))
+        for group in _groups(np.frombuffer(c.as_py(), np.int32) for batch in batches for c in batch["classes"]):
+            start, moves, emitted, likelihood = shared.value.expected(group)
+            total[:size] += emitted
+            total[size] += start
+            total[size + 1:-1] += moves
+            total[-1, 0] += likelihood
         there = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(total[there, k]) for k in range(STATES))], ["at", *names])
 
-    sums = (texts.select("text").mapInArrow(count, ", ".join(["at long", *(f"{n} double" for n in names)]))
+    sums = (sequences.mapInArrow(count, ", ".join(["at long", *(f"{n} double" for n in names)]))
             .groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
-    total = np.zeros((CLASSES + 2 + STATES, STATES))
+    total = np.zeros((size + 2 + STATES, STATES))
     total[sums["at"].to_numpy(int)] = sums[names].to_numpy()
-    return model.updated(total[CLASSES + 1], total[CLASSES + 2:], total[:CLASSES + 1])
+    return model.updated(total[size], total[size + 1:-1], total[:size]), total[-1, 0]
+
+
+def trained(model: HiddenMarkov, sequences: DataFrame, tokens: int) -> HiddenMarkov:
+    """Pass over all sequences until their likelihood settles."""
+    before = -np.inf
+    while True:
+        model, likelihood = baum_welch_pass(model, sequences)
+        if likelihood - before < SETTLED * tokens:
+            return model
+        before = likelihood
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -179,8 +202,7 @@ def scores(documents: DataFrame, training: str, id_col: str = "doc_id", text_col
     ``train_tokens``, ``base_score`` (smoothed single-token log10 probability) and
     ``score`` (the model's log10 probability).  Null and empty texts are an end alone.
 
-    The first passes of training use the ``FIRST_DOCUMENTS`` rows that come first by a hash of their id, to find
-    the states; the last passes use every training row.  The ``FREQUENT_WORDS``
+    Every pass of training uses every training row.  The ``FREQUENT_WORDS``
     commonest words' counts are sent to the executors and the others' are joined, so no word of the join is hot.
     """
     spark = documents.sparkSession
@@ -194,10 +216,8 @@ def scores(documents: DataFrame, training: str, id_col: str = "doc_id", text_col
     total, distinct = int(shares["n"].sum()) + ends, int(shares["v"].sum()) + (ends > 0)
 
     model = HiddenMarkov()
-    first = learning.orderBy(F.xxhash64("id"), "id").select("text").limit(FIRST_DOCUMENTS).repartition(8).checkpoint()
-    for texts, passes in ((first, FIRST_PASSES), (learning, FULL_PASSES)):
-        for _ in range(passes if ends else 0):
-            model = baum_welch_pass(model, texts)
+    if ends:
+        model = trained(model, training_sequences(learning), total)
 
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     known = {bytes(r["word"]): float(np.log10(r["n"] + 0.5)) for r in frequent.collect()}
@@ -208,7 +228,7 @@ def scores(documents: DataFrame, training: str, id_col: str = "doc_id", text_col
     def of(texts: pa.Array) -> pa.Array:
         model, in_class, known = shared.value
         tokens, frequent, classes, sums, rare = [], [], [], [], []
-        for group in _groups(texts):
+        for group in _groups(words_of(t.as_py()) for t in texts):
             sequences = [classes_of(words) for words in group]
             classes += [p - in_class[c[:-1]].sum() for p, c in zip(model.log10_probability(sequences).tolist(), sequences)]
             for words in group:

@@ -32,7 +32,8 @@ def test_every_pass_raises_the_likelihood():
         likelihood = model.log10_probability(texts).sum()
         assert likelihood > before - 1e-3 * abs(likelihood)
         before = likelihood
-        start, moves, emitted = model.expected(texts)
+        start, moves, emitted, found = model.expected(texts)
+        assert math.isclose(found, likelihood)
         assert math.isclose(emitted.sum(), sum(map(len, texts))) and math.isclose(start.sum(), len(texts))
         assert math.isclose(moves.sum(), sum(map(len, texts)) - len(texts))
         model = model.updated(start, moves, emitted)
@@ -57,6 +58,24 @@ def test_scores(spark, monkeypatch, frequent):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_training_passes_over_all_rows_until_the_likelihood_settles(spark, monkeypatch):
+    rng = random.Random(4)
+    words = [[f"{c}{i}" for i in range(20)] for c in "xyz"]
+    df = spark.createDataFrame([(i, " ".join(rng.choices(rng.choice(words), k=8))) for i in range(2000)], "doc_id long, text string")
+    seen, one_pass = [], hm.baum_welch_pass
+
+    def watched(model, sequences):
+        new, likelihood = one_pass(model, sequences)
+        seen.append((sequences.count(), likelihood))
+        return new, likelihood
+
+    monkeypatch.setattr(hm, "baum_welch_pass", watched)
+    hm.scores(df, "true")
+    assert {n for n, _ in seen} == {2000}
+    gains = [(b - a) / (2000 * 9) for (_, a), (_, b) in itertools.pairwise(seen)]
+    assert gains[-1] < hm.SETTLED <= min(gains[:-1])
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = hm.scores(df, "false").collect()
