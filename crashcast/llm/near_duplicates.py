@@ -154,13 +154,23 @@ def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_c
                             shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id, all columns unchanged.
 
-    Of rows that repeat that id, one is kept.  Rows without an id can't be told
-    apart; one of them is kept if their group has no id at all.
+    Ids may repeat or be missing: groups go by fingerprints alone.  A row with an id is
+    preferred to one without, and rows of one id are told apart by a hash of their text.  Of rows
+    equal in both, one is kept.
     """
-    groups = near_duplicate_groups(documents, id_col, text_col, shingle_words, max_distance)
-    keep = (groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-            .groupBy(F.col(id_col).alias("_kept_id")).agg(F.count(F.lit(1)).alias("_n")).checkpoint())
-    kept = documents.join(keep.select("_kept_id"), documents[id_col].eqNullSafe(F.col("_kept_id")), "left_semi")
-    if keep.where("_n > 1").isEmpty():
+    row = F.struct(F.col(f"`{id_col}`").isNull().alias("no_id"), F.col(f"`{id_col}`").alias("id"),
+                   F.md5(F.col(f"`{text_col}`").cast("binary")).alias("text"))
+    marked = documents.select(row.alias("row"), fingerprint(F.col(f"`{text_col}`"), shingle_words).alias("fp")).checkpoint()
+    first = marked.groupBy("fp").agg(F.min("row").alias("row"))
+    roots = connected_components(fingerprint_links(first.select("fp"), max_distance))
+    keep = (first.join(roots, first.fp == roots.node, "left").groupBy(F.coalesce("root", "fp").alias("root"))
+            .agg(F.min("row").alias("row")).select(F.col("row.id").alias("_kept_id"), F.col("row.text").alias("_kept_text")).checkpoint())
+
+    def kept_of(rows: DataFrame, id_: Column, text: Column) -> DataFrame:
+        return rows.join(keep, id_.eqNullSafe(F.col("_kept_id")) & text.eqNullSafe(F.col("_kept_text")), "left_semi")
+
+    kept = kept_of(documents, F.col(f"`{id_col}`"), F.md5(F.col(f"`{text_col}`").cast("binary")))
+    if kept_of(marked.select("row.*"), F.col("id"), F.col("text")).count() == keep.count():
         return kept
-    return kept.dropDuplicates([id_col])
+    return (kept.withColumn("_text", F.md5(F.col(f"`{text_col}`").cast("binary")))
+            .dropDuplicates([id_col, "_text"]).drop("_text"))

@@ -56,6 +56,15 @@ def test_documents_match_brute_force(spark):
     assert kept[0].__fields__ == ["doc_id", "text", "fingerprint"]
 
 
+def test_documents_with_missing_or_shared_ids_are_kept(spark):
+    rng = random.Random(6)
+    text = lambda: " ".join(f"w{rng.randrange(10_000)}" for _ in range(80))
+    clean = [(i, text()) for i in [None] * 6 + [7] * 4 + [1, 2]]
+    copies = [(None, clean[0][1]), (None, clean[10][1]), (7, clean[6][1]), (9, clean[11][1]), (None, clean[7][1])]
+    df = spark.createDataFrame(clean + copies, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, nd.without_near_duplicates(df).collect()))) == sorted(map(str, clean))
+
+
 @pytest.mark.parametrize("limit", [4, 2048])
 def test_crowded_buckets_keep_all_groups(spark, monkeypatch, limit):
     monkeypatch.setattr(nd, "BUCKET_LIMIT", limit)
