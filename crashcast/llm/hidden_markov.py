@@ -1,6 +1,6 @@
 """A hidden Markov language model over words.
 
-Latent states emit word classes, and a class emits its words by their share in
+Latent states emit frequent words and classes of the others, and a class emits its words by their share in
 the training texts.  The probability of a text is therefore that of its classes, summed over
 all paths of states by the scaled forward recursion, times its words' shares.
 Baum-Welch passes add up expected counts on the executors.  The vocabulary,
@@ -22,6 +22,8 @@ END = CLASSES
 #: Training ends when a pass raises the log10 likelihood by less than this for each token.
 SETTLED = 0.001
 FREQUENT_WORDS = 100_000
+#: Frequent words seen this often have emissions of their own; rarer ones tell too little, and stand for unseen words.
+OWN_COUNT = 5
 GROUP_TOKENS = 400_000
 COUNTER_WORDS = 300_000
 SEGMENT = 50_000
@@ -32,9 +34,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def classes_of(words: list[bytes]) -> np.ndarray:
-    """Class number of every word, and of the end that follows them."""
-    return np.append(np.fromiter(map(crc32, words), np.uint32, len(words)) % CLASSES, END).astype(np.int64)
+def classes_of(words: list[bytes], own: dict[bytes, int] | None = None) -> np.ndarray:
+    """Class number of every word, and of the end that follows them; words in ``own`` have the number given there."""
+    if not own:
+        return np.append(np.fromiter(map(crc32, words), np.uint32, len(words)) % CLASSES, END).astype(np.int64)
+    return np.array([own[w] if w in own else crc32(w) % CLASSES for w in words] + [END], np.int64)
 
 
 class Steps:
@@ -56,13 +60,13 @@ class Steps:
 
 
 class HiddenMarkov:
-    """Start, transition and emission probabilities; emissions have one row for each class and the end."""
+    """Start, transition and emission probabilities; emissions have one row for each class, the end and each word of its own."""
 
-    def __init__(self, seed: int = 0):
+    def __init__(self, seed: int = 0, own_words: int = 0):
         rng = np.random.default_rng(seed)
         self.start = np.full(STATES, 1 / STATES)
         self.move = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1))
-        self.emit = rng.random((CLASSES + 1, STATES)) + 0.5
+        self.emit = rng.random((CLASSES + 1 + own_words, STATES)) + 0.5
         self.emit /= self.emit.sum(0)
 
     def _forward(self, steps: Steps, emitted: np.ndarray, keep: bool) -> tuple[np.ndarray | None, np.ndarray]:
@@ -125,15 +129,17 @@ def _groups(sequences):
         yield group
 
 
-def training_sequences(texts: DataFrame) -> DataFrame:
+def training_sequences(texts: DataFrame, own: dict[bytes, int]) -> DataFrame:
     """Classes of column ``text`` as 32-bit numbers in column ``classes``, stored for all passes.
 
     Texts of more than ``SEGMENT`` words are cut into segments, to bound a task's memory.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(own)
+
     def encode(batches):
         for batch in batches:
             parts = [c[at:at + SEGMENT].astype(np.int32).tobytes() for text in batch["text"]
-                     for c in [classes_of(words_of(text.as_py()))] for at in range(0, len(c), SEGMENT)]
+                     for c in [classes_of(words_of(text.as_py()), shared.value)] for at in range(0, len(c), SEGMENT)]
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["classes"])
 
     return texts.select("text").mapInArrow(encode, "classes binary").checkpoint()
@@ -215,21 +221,25 @@ def scores(documents: DataFrame, training: str, id_col: str = "doc_id", text_col
     ends = learning.count()
     total, distinct = int(shares["n"].sum()) + ends, int(shares["v"].sum()) + (ends > 0)
 
-    model = HiddenMarkov()
-    if ends:
-        model = trained(model, training_sequences(learning), total)
+    frequent = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
+    known = {word: float(np.log10(n + 0.5)) for word, n in frequent}
+    own = {word: END + 1 + i for i, (word, n) in enumerate(frequent) if n >= OWN_COUNT}
+    alone = np.array([n + 0.5 for _, n in frequent[:len(own)]])
+    in_class -= np.bincount(classes_of(list(own))[:-1], alone, CLASSES + 1)
+    in_class = np.append(in_class, alone)
 
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    known = {bytes(r["word"]): float(np.log10(r["n"] + 0.5)) for r in frequent.collect()}
-    shared = spark.sparkContext.broadcast((model, np.log10(in_class), known))
+    model = HiddenMarkov(own_words=len(own))
+    if ends:
+        model = trained(model, training_sequences(learning, own), total)
+    shared = spark.sparkContext.broadcast((model, np.log10(in_class), known, own))
     kind = "struct<n_tokens: long, n_frequent: long, classes: double, frequent: double, rare: array<binary>>"
 
     @F.arrow_udf(kind)
     def of(texts: pa.Array) -> pa.Array:
-        model, in_class, known = shared.value
+        model, in_class, known, own = shared.value
         tokens, frequent, classes, sums, rare = [], [], [], [], []
         for group in _groups(words_of(t.as_py()) for t in texts):
-            sequences = [classes_of(words) for words in group]
+            sequences = [classes_of(words, own) for words in group]
             classes += [p - in_class[c[:-1]].sum() for p, c in zip(model.log10_probability(sequences).tolist(), sequences)]
             for words in group:
                 logs = [known[w] for w in words if w in known]

@@ -76,6 +76,14 @@ def test_training_passes_over_all_rows_until_the_likelihood_settles(spark, monke
     assert gains[-1] < hm.SETTLED <= min(gains[:-1])
 
 
+def test_frequent_words_of_one_class_are_told_apart(spark):
+    first = b"w0"
+    other = next(w for w in (b"w%d" % i for i in itertools.count(1)) if hm.classes_of([w])[0] == hm.classes_of([first])[0])
+    df = spark.createDataFrame([(i, " ".join([(first, other)[i % 2].decode()] * 20)) for i in range(400)], "doc_id long, text string")
+    even_chances = 20 * math.log10(0.5)
+    assert all(r.score > even_chances / 2 for r in hm.scores(df, "true").collect())
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = hm.scores(df, "false").collect()
