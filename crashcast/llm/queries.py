@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm import contamination, hidden_markov, languages, licenses, near_duplicates, personal_data, quality, repeated_passages, web_archive
+from crashcast.llm import contamination, hidden_markov, languages, licenses, near_duplicates, personal_data, quality, repeated_passages, similar_sets, spelling, web_archive, whitening
 from crashcast.llm.byte_pairs import Codec
 from crashcast.sources.tables import read_table
 from crashcast.sources.workspace import new_folder
@@ -93,3 +93,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(places("base").cast("binary"), 256).alias("base_sha256"), places("all").alias("spans"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: 3-word shingles, of which 85 in a hundred are shared."""
+    return similar_sets.similar_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding."""
+    return whitening.whitened(read_table(spark, tables_dir, "embeddings"), components=16)
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of seven letters or more, with the usual spelling of each."""
+    return spelling.spelling_variants(read_table(spark, tables_dir, "documents"), shortest=7, least=2, ratio=10)
