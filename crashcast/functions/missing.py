@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 # Whole-field tokens read as missing in CSV exports (case counts), besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "null", "NaN", "None", "n/a", "#N/A", "nan", "NULL", "<NA>")
 
+# Whole-field tokens that preparation reads as missing (case counts), besides the empty field.
+PREPARATION_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                      "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
 
 def is_present(df: DataFrame, name: str) -> Column:
     """True when the column holds a value: not null and, for floating types, not NaN."""

@@ -105,12 +105,17 @@ def metrics_per_model(predicted: DataFrame, names, label: str = "Severity_Binary
     return cells.select("*", *metrics.ratios())
 
 
-def compare_models(rows: DataFrame, names=SINGLE_MODELS, key: str = "ID", seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train the named classifiers on the train side and report held-out metrics per model."""
+def held_out_predictions(rows: DataFrame, names=SINGLE_MODELS, key: str = "ID", seed: int = DEFAULT_SEED) -> DataFrame:
+    """The test side with one ``pred_<model>`` column for each of the named classifiers, trained on the train side."""
     sided = with_side(rows, key, seed=seed)
     train, test = sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
     stages, fitted = fit_on_features(train, estimators(names, seed), key)
-    return metrics_per_model(predictions_of(stages, fitted, test), list(names))
+    return predictions_of(stages, fitted, test)
+
+
+def compare_models(rows: DataFrame, names=SINGLE_MODELS, key: str = "ID", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train the named classifiers on the train side and report held-out metrics per model."""
+    return metrics_per_model(held_out_predictions(rows, names, key, seed), list(names))
 
 
 def later_month_metrics(accidents: DataFrame, vocabulary: DataFrame, cutoff: str = "2023-01-01 00:00:00",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashcast.functions.hashing import DEFAULT_SEED
-from crashcast.functions.missing import MISSING_TOKENS, null_if_token
+from crashcast.functions.missing import PREPARATION_TOKENS, null_if_token
 from crashcast.operators import profiling
 from crashcast.operators.cleaning import drop_incomplete
 from crashcast.operators.sampling import (EmptyPopulation, SampleTooLarge, balanced_counts, checkpointed,
@@ -24,7 +24,7 @@ from crashcast.sources.csv_files import write_csv
 DEFAULT_SAMPLE_ROWS = 10_000
 
 
-def tokens_as_missing(df: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+def tokens_as_missing(df: DataFrame, tokens=PREPARATION_TOKENS) -> DataFrame:
     """Text columns with the empty string and whole-field ``tokens`` read as null."""
     return df.select(*[null_if_token(F.col(f"`{f.name}`"), tokens).alias(f.name)
                        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
@@ -43,7 +43,7 @@ class BalancedSample:
 
 
 def balanced_union(records: DataFrame, key: str = "ID", seed: int = DEFAULT_SEED,
-                   tokens=MISSING_TOKENS) -> tuple[DataFrame, DataFrame, int]:
+                   tokens=PREPARATION_TOKENS) -> tuple[DataFrame, DataFrame, int]:
     """Complete rows, and the checkpointed balanced union of 2M keys with severity and ``row_id``; returns M too."""
     cleaned = tokens_as_missing(records, tokens) if tokens is not None else records
     complete = drop_incomplete(cleaned)
@@ -52,7 +52,7 @@ def balanced_union(records: DataFrame, key: str = "ID", seed: int = DEFAULT_SEED
 
 
 def balanced_sample(records: DataFrame, n: int = DEFAULT_SAMPLE_ROWS, out_path: str | None = None,
-                    key: str = "ID", seed: int = DEFAULT_SEED, tokens=MISSING_TOKENS,
+                    key: str = "ID", seed: int = DEFAULT_SEED, tokens=PREPARATION_TOKENS,
                     mode: str = "errorifexists") -> BalancedSample:
     """Run the preparation job; writes the sample as CSV to ``out_path`` when given.
 

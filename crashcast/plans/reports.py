@@ -15,7 +15,7 @@ from crashcast.functions.missing import is_present
 from crashcast.functions.timestamps import (duration_minutes, duration_seconds, parse_timestamp,
                                             truncate_timestamp_text)
 from crashcast.functions.weather import with_weather_group
-from crashcast.operators import cleaning, metrics, profiling
+from crashcast.operators import cleaning, metrics, profiling, stations, suggestions
 from crashcast.operators import features as feat
 from crashcast.plans.modelling import modelling_rows, with_side
 from crashcast.schema import ACCIDENT_SCHEMA, MEASURE_RENAMES
@@ -290,6 +290,16 @@ def weather_vocabulary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.vocabulary_gaps(a, tables.weather_groups(spark, tables_dir))
 
 
+def weather_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather texts the vocabulary does not hold, each with the text it probably means."""
+    return suggestions.nearest_texts(weather_vocabulary_gaps(spark, tables_dir), tables.weather_groups(spark, tables_dir))
+
+
+def filled_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather readings of every accident row, missing ones taken from the same station at the nearest time."""
+    return stations.fill_from_station(tables.accidents(spark, tables_dir))
+
+
 def severity_by_weather_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severe share per weather group over severities 1 to 4."""
     return profiling.severity_by_group(tables.accidents(spark, tables_dir), tables.weather_groups(spark, tables_dir))
