@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.hashing import DEFAULT_SEED, key_hash, unit_interval
 from crashcast.functions.labels import NEGATIVE_SEVERITIES, POSITIVE_SEVERITIES
-from crashcast.operators.copies import number_copies
+from crashcast.operators.copies import number_copies, number_copies_in_place
 from crashcast.operators.ranking import dense_index, nth_smallest
 from crashcast.operators.sizing import small_enough_to_broadcast
 
@@ -122,10 +122,9 @@ def rebalance(df: DataFrame, key: str = "ID", severity: str = "Severity", row_id
     M, m = balanced_counts(df, severity, majority, minority)
     if m == 0:
         raise EmptyPopulation("the minority class has no rows to oversample")
-    keyed = number_copies(df, key=key, copy_col="__copy", key_col="__row_key")
     s = F.col(severity)
-    major = keyed.where(s.isin(*majority)).select(*cols, F.col("__row_key").alias(row_id_col))
-    minor = keyed.where(s.isin(*minority)).select(*cols, "__row_key")
+    major = number_copies_in_place(df.where(s.isin(*majority)), key, "__copy", row_id_col).select(*cols, row_id_col)
+    minor = number_copies(df.where(s.isin(*minority)), key, "__copy", "__row_key").select(*cols, "__row_key")
     drawn = oversample(minor, M, "__row_key", row_id_col, seed, rows=m).select(*cols, row_id_col)
     return major.unionByName(drawn), M
 
@@ -164,8 +163,8 @@ def split_then_rebalance(df: DataFrame, key: str = "ID", severity: str = "Severi
     balanced, _ = rebalance(train, key, severity, row_id_col, seed)
     cols = df.columns
     return (balanced.select(*cols, F.lit("train").alias(side_col), row_id_col)
-            .unionByName(keyed_copies(test, key, row_id_col).select(*cols, F.lit("test").alias(side_col),
-                                                                     row_id_col)))
+            .unionByName(number_copies_in_place(test, key, "__copy", row_id_col)
+                         .select(*cols, F.lit("test").alias(side_col), row_id_col)))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -101,18 +101,17 @@ def modelling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stand-in scorer metrics
 
-def stand_in_scores(spark: SparkSession, tables_dir: str, with_group: bool = False) -> DataFrame:
-    """A fixed scoring rule, for checking the metric operators without a trained model.
+def with_rule_score(accidents: DataFrame) -> DataFrame:
+    """The rows with humidity and visibility, their score = humidity + 10 x (10 - visibility), and prediction 1 from 130 up."""
+    rows = accidents.where(is_present(accidents, "Humidity_pct") & is_present(accidents, "Visibility_mi"))
+    scored = rows.withColumn("score", F.col("Humidity_pct") + F.lit(10.0) * (F.lit(10.0) - F.col("Visibility_mi")))
+    return scored.withColumn("prediction", F.when(F.col("score") >= STAND_IN_THRESHOLD, 1.0).otherwise(0.0))
 
-    Over rows with humidity and visibility present: score = humidity + 10 x (10 -
-    visibility), prediction 1 from 130 up, label the binary severity.
-    """
-    a = tables.accidents(spark, tables_dir)
-    rows = a.where(is_present(a, "Humidity_pct") & is_present(a, "Visibility_mi"))
-    score = F.col("Humidity_pct") + F.lit(10.0) * (F.lit(10.0) - F.col("Visibility_mi"))
-    out = rows.select("Weather_Condition", score.alias("score"),
-                      severity_binary("Severity").cast("double").alias("label"))
-    out = out.withColumn("prediction", F.when(F.col("score") >= STAND_IN_THRESHOLD, 1.0).otherwise(0.0))
+
+def stand_in_scores(spark: SparkSession, tables_dir: str, with_group: bool = False) -> DataFrame:
+    """A fixed scoring rule and the binary severity, for checking the metric operators without a trained model."""
+    out = with_rule_score(tables.accidents(spark, tables_dir)).select(
+        "Weather_Condition", "score", severity_binary("Severity").cast("double").alias("label"), "prediction")
     if with_group:
         return with_weather_group(out, tables.weather_groups(spark, tables_dir))
     return out.drop("Weather_Condition")

@@ -30,6 +30,10 @@ from crashcast.schema import ACCIDENT_SCHEMA
 from crashcast.sources import export_lines, workspace
 
 
+#: Many small files share a micro-batch, and a backlog is worked off in batches that fit the cluster.
+BATCH_BYTES = 64 << 30
+
+
 @dataclass
 class StreamRun:
     """Where a streaming job keeps its output and progress."""
@@ -37,15 +41,14 @@ class StreamRun:
     checkpoint: str
 
 
-def accident_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Accident records arriving as Parquet files in ``folder``, a few files per micro-batch."""
-    return (spark.readStream.schema(ACCIDENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def accident_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Accident records arriving as Parquet files in ``folder``."""
+    return lines_stream(spark, folder, ACCIDENT_SCHEMA, batch_bytes)
 
 
-def lines_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Export lines arriving as Parquet files, one export file's lines per landed file."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def lines_stream(spark: SparkSession, folder: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Rows arriving as Parquet files; a micro-batch takes files up to ``batch_bytes`` together, and one at least."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -100,7 +103,8 @@ def running_daily_severe_counts(stream: DataFrame, run: StreamRun) -> None:
     _finish(_complete_to_table(agg, run, "daily_severe_counts"))
 
 
-def _append(df: DataFrame, run: StreamRun, name: str) -> None:
+def append_rows(df: DataFrame, run: StreamRun, name: str) -> None:
+    """Append what has arrived to the Parquet sink, each row once across restarts."""
     q = (df.writeStream.outputMode("append").format("parquet").option("path", run.sink)
          .option("checkpointLocation", run.checkpoint).queryName(name).trigger(availableNow=True).start())
     _finish(q)
@@ -108,18 +112,18 @@ def _append(df: DataFrame, run: StreamRun, name: str) -> None:
 
 def deduplicated_records(stream: DataFrame, run: StreamRun, key: str = "ID") -> None:
     """First delivery of every ID, appended to the sink; later deliveries are dropped however late."""
-    _append(stream.dropDuplicates([key]), run, "dedup_records")
+    append_rows(stream.dropDuplicates([key]), run, "dedup_records")
 
 
 def feature_rows(stream: DataFrame, vocabulary: DataFrame, run: StreamRun) -> None:
     """Modelling rows of arriving records, appended to the feature table."""
-    _append(feature_table(stream, vocabulary), run, "feature_rows")
+    append_rows(feature_table(stream, vocabulary), run, "feature_rows")
 
 
 def scored_records(stream: DataFrame, vocabulary: DataFrame, model_path: str, run: StreamRun) -> None:
     """Scores of arriving records from a pipeline model loaded once from ``model_path``."""
     model = PipelineModel.load(model_path)
-    _append(score_records(model, stream, vocabulary), run, "scored_records")
+    append_rows(score_records(model, stream, vocabulary), run, "scored_records")
 
 
 def ingested_exports(stream: DataFrame, run: StreamRun) -> None:

@@ -116,3 +116,17 @@ def test_split_then_rebalance_never_leaks(spark):
     assert not ({r.ID for r in train} & {r.ID for r in test})
     assert sum(r.Severity in (1, 2) for r in train) * 2 == len(train)
     assert len({r.row_id for r in out}) == len(out)
+
+
+def test_only_repeated_keys_are_regrouped(spark, monkeypatch):
+    from collections import Counter
+
+    from crashcast.operators import copies
+    rows = [(f"k{i}", i % 3) for i in range(300)] + [("k7", 1)] * 4 + [("k9", 5), (None, 1), (None, 1)]
+    df = spark.createDataFrame(rows, "ID string, v int")
+    marked = {r.ID for r in copies._may_repeat(df, "ID").where("__may_repeat").collect()}
+    assert marked == {"k7", "k9", None}
+    expected = sorted((str(k), v, n) for (k, v), c in Counter(rows).items() for n in range(c))
+    for bits in (copies.BITMAP_BITS, 64):
+        monkeypatch.setattr(copies, "BITMAP_BITS", bits)
+        assert sorted((str(r.ID), r.v, r.copy_no) for r in copies.number_copies_in_place(df).collect()) == expected

@@ -3,10 +3,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashcast.schema import ACCIDENT_COLUMN_NAMES, ACCIDENT_SCHEMA
-from crashcast.streaming import jobs
+from crashcast.plans.reference_sql import reference_sql
+from crashcast.plans.reports import with_rule_score
+from crashcast.streaming import jobs, live
+from tests.compare import compare
 from tests.conftest import tables_dir
 
 
@@ -73,3 +77,27 @@ def test_replayed_batch_ignores_an_uncommitted_attempt(spark):
     jobs.write_batch_once(rows, folder)
     jobs.write_batch_once(rows, folder)
     assert sorted(r.id for r in jobs.read_sink(spark, run.sink).collect()) == list(range(10))
+
+
+def test_many_small_files_share_a_batch(spark):
+    folder, run = fresh()
+    spark.range(200).selectExpr("'A-' || id as ID", "2 as Severity").repartition(50).write.parquet(folder)
+    jobs.running_label_counts(jobs.accident_stream(spark, folder), run)
+    assert len(os.listdir(run.sink)) == 1 and jobs.read_latest(spark, run.sink).first()["count"] == 200
+
+
+@pytest.mark.parametrize("first", ["forecasts", "outcomes", "both"])
+def test_live_metrics_do_not_depend_on_the_order_of_arrival(spark, first):
+    a = _accidents(spark)
+    folder, run = fresh()
+    early, late = a.where("ID < 'A-5'"), a.where("ID >= 'A-5'")
+    parts = {"forecasts": [(early, late), (a.limit(0), a)], "outcomes": [(a.limit(0), a), (late, early)], "both": [(early, late), (late, early)]}[first]
+    for k in (0, 1):
+        for name, part in zip(("forecasts", "outcomes"), parts):
+            land(spark, part[k], f"{folder}/{name}", f"part={k}")
+        forecasts = with_rule_score(jobs.accident_stream(spark, f"{folder}/forecasts")).select("ID", "Start_Time", "prediction")
+        outcomes = jobs.accident_stream(spark, f"{folder}/outcomes").where("Severity is not null")
+        live.follow_forecasts(forecasts, outcomes, run)
+        found = live.live_metrics(spark, run).collect()
+        assert all(r.forecasts == r.pending + r.tp + r.fp + r.fn + r.tn for r in found)
+    compare(live.live_metrics(spark, run), reference_sql("live_metrics"), tables_dir("sf0.001"))
