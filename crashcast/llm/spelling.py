@@ -1,8 +1,9 @@
 """Spelling variants of words, by asymmetric q-chunks.
 
 To find words that differ in one letter, one word is cut into two disjoint chunks, of which a single edit leaves
-one whole.  The other word gives all its positional grams of the chunks' lengths.  The whole chunk is among these, at
-most one place from where it was, so an equality join finds every pair; the pairs are then verified.
+one whole.  The other word gives its positional grams of the chunks' lengths, wherever a chunk may lie.  The whole
+chunk is among these, at most one place from where it was, so an equality join finds every pair; the pairs are
+then verified.
 """
 
 import re
@@ -10,7 +11,7 @@ from collections import Counter
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.sources.workspace import stored
@@ -58,20 +59,32 @@ def word_counts(documents: DataFrame, id_col: str, text_col: str, shortest: int)
             .mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _chunk_keys(word: Column, length: Column) -> Column:
+    """Keys of the places where ``word`` may hold a whole chunk of a word of ``length`` letters.
+
+    A chunk that lies behind the edit has moved by the difference in length.  Very many words may share a chunk,
+    so a key also has one half of the other chunk: the edit, which is in there, leaves one of them whole as well.
+    """
+    first = F.floor(length / 2).cast("int")
+    second, quarter, half = length - first, F.floor(first / 2).cast("int"), F.floor((length - first) / 2).cast("int")
+    behind = F.length(word) - second
+
+    def key(name, *pieces):
+        return F.xxhash64(F.lit(name), length, *(F.substring(word, start + 1, size) for start, size in pieces))
+
+    return F.array(key(0, (F.lit(0), first), (first, half)),
+                   key(1, (F.lit(0), first), (F.length(word) - second + half, second - half)),
+                   key(2, (behind, second), (F.lit(0), quarter)),
+                   key(3, (behind, second), (behind - first + quarter, first - quarter)))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Every ordered pair ``word``-``near`` of column ``word`` that differs by one inserted, deleted or replaced letter."""
-    length, half = F.length("word"), F.floor(F.length("word") / 2).cast("int")
-    chunks = F.array(F.struct(F.lit(1).alias("place"), F.substring("word", 1, half).alias("gram")),
-                     F.struct((half + 1).alias("place"), F.substring("word", half + 1, length).alias("gram")))
-    chunked = words.select("word", F.explode(chunks).alias("c")).select(
-        "word", "c.gram", F.explode(F.sequence(F.greatest(F.col("c.place") - 1, F.lit(1)), F.col("c.place") + 1)).alias("place"))
-
-    # Partners are one letter shorter or longer at most, which bounds the lengths of their chunks.
-    sizes = F.sequence(F.floor((length - 1) / 2).cast("int"), F.ceil((length + 1) / 2).cast("int"))
-    grams = (words.select("word", F.explode(sizes).alias("size"))
-             .select(F.col("word").alias("near"), "size", F.explode(F.sequence(F.lit(1), length - F.col("size") + 1)).alias("place"))
-             .select("near", "place", F.substring("near", F.col("place"), F.col("size")).alias("gram")))
-    return (chunked.join(grams, ["gram", "place"]).where("word != near").where(F.levenshtein("word", "near", 1) == 1)
+    chunks = words.select("word", F.explode(_chunk_keys(F.col("word"), F.length("word"))).alias("key"))
+    lengths = F.explode(F.array(*(F.length("word") + k for k in (-1, 0, 1))))
+    grams = (words.select(F.col("word").alias("near"), lengths.alias("length"))
+             .select("near", F.explode(_chunk_keys(F.col("near"), F.col("length"))).alias("key")))
+    return (chunks.join(grams, "key").where("word != near").where(F.levenshtein("word", "near", 1) == 1)
             .select("word", "near").distinct())
 
 
