@@ -7,7 +7,7 @@ Baum-Welch passes add up expected counts on the executors.  The vocabulary,
 which grows with the corpus, stays a distributed table that is joined to the texts.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from zlib import crc32
 
@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashcast.sources.workspace import stored
+
 STATES = 8
 CLASSES = 1 << 13
 END = CLASSES
@@ -26,7 +28,8 @@ FREQUENT_WORDS = 100_000
 OWN_COUNT = 5
 GROUP_TOKENS = 400_000
 COUNTER_WORDS = 300_000
-SEGMENT = 50_000
+#: Tokens of a long text that are taken at once; the state is carried on to the next part.
+PART = 50_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -69,41 +72,70 @@ class HiddenMarkov:
         self.emit = rng.random((CLASSES + 1 + own_words, STATES)) + 0.5
         self.emit /= self.emit.sum(0)
 
-    def _forward(self, steps: Steps, emitted: np.ndarray, keep: bool) -> tuple[np.ndarray | None, np.ndarray]:
-        """Scaled forward probabilities (if they are to be kept) and scales of every token."""
+    def _forward(self, steps: Steps, emitted: np.ndarray, first: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Scaled forward probabilities (of the last step only, if they aren't to be kept) and scales of every token."""
         alphas = np.empty_like(emitted) if keep else None
         scales, ones, alpha = np.empty(len(emitted)), np.ones(STATES), None
         for lo, hi in pairwise(steps.cut):
-            alpha = (self.start if alpha is None else alpha[:hi - lo] @ self.move) * emitted[lo:hi]
+            alpha = (first if alpha is None else alpha[:hi - lo] @ self.move) * emitted[lo:hi]
             scale = np.dot(alpha, ones, out=scales[lo:hi])
             alpha /= scale[:, None]
             if keep:
                 alphas[lo:hi] = alpha
-        return alphas, scales
+        return alphas if keep else alpha, scales
+
+    def _along(self, parts: list[np.ndarray]) -> tuple[list[np.ndarray], float]:
+        """Forward state at the end of every part of one sequence, and its log10 likelihood."""
+        ends, total = [], 0.0
+        for part in parts:
+            steps = Steps([part])
+            alpha, scales = self._forward(steps, self.emit[steps.seen], ends[-1] @ self.move if ends else self.start, keep=False)
+            ends.append(alpha[0])
+            total += float(np.log10(scales).sum())
+        return ends, total
 
     def log10_probability(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Exact likelihood of every sequence of classes."""
+        if len(sequences) == 1:
+            return np.array([self._along(_parts(sequences[0]))[1]])
         steps = Steps(sequences)
-        _, scales = self._forward(steps, self.emit[steps.seen], keep=False)
+        _, scales = self._forward(steps, self.emit[steps.seen], self.start, keep=False)
         result = np.empty(len(sequences))
         result[steps.order] = np.bincount(steps.sequence, np.log10(scales), len(sequences))
         return result
 
     def expected(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """Expected counts of starts, moves and emissions over some sequences, and their log10 likelihood."""
+        """Expected counts of starts, moves and emissions over some sequences, and their log10 likelihood.
+
+        A long sequence alone is taken part by part, from its end; the forward state at each cut is found beforehand.
+        """
+        parts = _parts(sequences[0]) if len(sequences) == 1 else []
+        if len(parts) < 2:
+            return self._expected(sequences, self.start, np.ones(STATES))[:4]
+        ends, _ = self._along(parts[:-1])
+        moves, emitted, likelihood, after = 0, 0, 0.0, np.ones(STATES)
+        for k in range(len(parts) - 1, -1, -1):
+            start, m, e, found, ahead = self._expected([parts[k]], ends[k - 1] @ self.move if k else self.start, after)
+            moves, emitted, likelihood = moves + m, emitted + e, likelihood + found
+            if k:
+                moves = moves + np.outer(ends[k - 1], ahead) * self.move
+                after = self.move @ ahead
+        return start, moves, emitted, likelihood
+
+    def _expected(self, sequences: list[np.ndarray], first: np.ndarray, after: np.ndarray):
+        """:meth:`expected`, with the states expected at the first token and what follows the last; and what the first token and all later ones tell."""
         steps = Steps(sequences)
         ahead = self.emit[steps.seen]
-        alphas, scales = self._forward(steps, ahead, keep=True)
+        alphas, scales = self._forward(steps, ahead, first, keep=True)
         ahead /= scales[:, None]
-        betas, back = np.ones_like(alphas), self.move.T.copy()
+        betas, back, moves = np.tile(after, (len(alphas), 1)), self.move.T.copy(), np.zeros((STATES, STATES))
         for before, lo, hi in zip(steps.cut[-3::-1], steps.cut[-2::-1], steps.cut[::-1]):
             ahead[lo:hi] *= betas[lo:hi]
             np.dot(ahead[lo:hi], back, out=betas[before:before + hi - lo])
-        later = np.arange(steps.cut[1], len(alphas))
-        moves = alphas[later - np.repeat(steps.active[:-1], steps.active[1:])].T @ ahead[later]
+            moves += alphas[before:before + hi - lo].T @ ahead[lo:hi]
         alphas *= betas
-        emitted = np.stack([np.bincount(steps.seen, alphas[:, k], len(self.emit)) for k in range(STATES)], 1)
-        return alphas[:steps.cut[1]].sum(0), moves * self.move, emitted, float(np.log10(scales).sum())
+        emitted = np.stack([np.bincount(steps.seen, of_state, len(self.emit)) for of_state in np.ascontiguousarray(alphas.T)], 1)
+        return alphas[:steps.cut[1]].sum(0), moves * self.move, emitted, float(np.log10(scales).sum()), ahead[0] * betas[0]
 
     def updated(self, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> "HiddenMarkov":
         """The model that fits these counts, smoothed towards even moves and the classes' overall shares."""
@@ -116,37 +148,50 @@ class HiddenMarkov:
         return new
 
 
+def _parts(sequence: np.ndarray) -> list[np.ndarray]:
+    return [sequence[at:at + PART] for at in range(0, len(sequence), PART)]
+
+
 def _groups(sequences):
-    """Lists of consecutive sequences, up to about ``GROUP_TOKENS`` tokens together."""
-    group, size = [], 0
-    for sequence in sequences:
-        group.append(sequence)
-        size += len(sequence) + 1
-        if size > GROUP_TOKENS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
-def training_sequences(texts: DataFrame, own: dict[bytes, int]) -> DataFrame:
-    """Classes of column ``text`` as 32-bit numbers in column ``classes``, stored for all passes.
-
-    Texts of more than ``SEGMENT`` words are cut into segments, to bound a task's memory.
+    """Lists of ``(position, sequence)`` of similar length, up to about ``GROUP_TOKENS`` tokens together; one longer than ``PART`` is alone."""
+    waiting, sizes = defaultdict(list), Counter()
+    for k, sequence in enumerate(sequences):
+        width = len(sequence).bit_length()
+        waiting[width].append((k, sequence))
+        sizes[width] += len(sequence)
+        if sizes[width] > GROUP_TOKENS or len(sequence) > PART:
+            if len(sequence) > PART:
+                yield [waiting[width].pop()]
+                sizes[width] -= len(sequence)
+            else:
+                yield waiting.pop(width)
+                sizes[width] = 0
+    yield from filter(None, waiting.values())
+
+
+def encoded(texts: DataFrame, own: dict[bytes, int]) -> DataFrame:
+    """``texts`` stored with ``classes`` (32-bit numbers) and ``rare`` (the words not in ``own``) in place of column ``text``.
+
+    Training and scoring both read this table, so that every text is split and looked up once.
     """
     shared = texts.sparkSession.sparkContext.broadcast(own)
 
-    def encode(batches):
-        for batch in batches:
-            parts = [c[at:at + SEGMENT].astype(np.int32).tobytes() for text in batch["text"]
-                     for c in [classes_of(words_of(text.as_py()), shared.value)] for at in range(0, len(c), SEGMENT)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["classes"])
+    @F.arrow_udf("struct<classes: binary, rare: array<binary>>")
+    def of(texts: pa.Array) -> pa.Array:
+        own, classes, rare = shared.value, [], []
+        for text in texts:
+            words = words_of(text.as_py())
+            found = classes_of(words, own)
+            classes.append(found.astype(np.int32).tobytes())
+            rare.append([words[k] for k in np.flatnonzero(found < END)])
+        return pa.StructArray.from_arrays([pa.array(classes, pa.binary()), pa.array(rare, pa.list_(pa.binary()))], ["classes", "rare"])
 
-    return texts.select("text").mapInArrow(encode, "classes binary").checkpoint()
+    kept = [c for c in texts.columns if c != "text"]
+    return stored(texts.select(*kept, of("text").alias("t")).select(*kept, "t.*").withColumn("row", F.monotonically_increasing_id()), "word-classes")
 
 
 def baum_welch_pass(model: HiddenMarkov, sequences: DataFrame) -> tuple[HiddenMarkov, float]:
-    """One pass over :func:`training_sequences`: the next model, and the log10 likelihood under the given one.
+    """One pass over column ``classes``: the next model, and the log10 likelihood under the given one.
 
     Every task adds up its expected counts, then Spark sums those of the tasks.
     """
@@ -156,7 +201,7 @@ def baum_welch_pass(model: HiddenMarkov, sequences: DataFrame) -> tuple[HiddenMa
     def count(batches):
         total = np.zeros((size + 2 + STATES, STATES))
         for group in _groups(np.frombuffer(c.as_py(), np.int32) for batch in batches for c in batch["classes"]):
-            start, moves, emitted, likelihood = shared.value.expected(group)
+            start, moves, emitted, likelihood = shared.value.expected([sequence for _, sequence in group])
             total[:size] += emitted
             total[size] += start
             total[size + 1:-1] += moves
@@ -164,7 +209,7 @@ def baum_welch_pass(model: HiddenMarkov, sequences: DataFrame) -> tuple[HiddenMa
         there = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(total[there, k]) for k in range(STATES))], ["at", *names])
 
-    sums = (sequences.mapInArrow(count, ", ".join(["at long", *(f"{n} double" for n in names)]))
+    sums = (sequences.select("classes").mapInArrow(count, ", ".join(["at long", *(f"{n} double" for n in names)]))
             .groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
     total = np.zeros((size + 2 + STATES, STATES))
     total[sums["at"].to_numpy(int)] = sums[names].to_numpy()
@@ -212,54 +257,43 @@ def scores(documents: DataFrame, training: str, id_col: str = "doc_id", text_col
     commonest words' counts are sent to the executors and the others' are joined, so no word of the join is hot.
     """
     spark = documents.sparkSession
-    learning = documents.where(training).select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    counts = word_counts(learning).checkpoint()
+    texts = documents.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.expr(training), F.lit(False)).alias("learn"), F.col(f"`{text_col}`").alias("text"))
+    counts = stored(word_counts(texts.where("learn")), "word-counts")
     shares = (counts.groupBy((F.crc32("word") % CLASSES).alias("class"))
               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas())
     in_class = np.full(CLASSES + 1, 0.5)
     in_class[shares["class"].to_numpy(int)] += shares["n"].to_numpy(float) + 0.5 * shares["v"].to_numpy(float)
-    ends = learning.count()
-    total, distinct = int(shares["n"].sum()) + ends, int(shares["v"].sum()) + (ends > 0)
-
-    frequent = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
-    known = {word: float(np.log10(n + 0.5)) for word, n in frequent}
-    own = {word: END + 1 + i for i, (word, n) in enumerate(frequent) if n >= OWN_COUNT}
-    alone = np.array([n + 0.5 for _, n in frequent[:len(own)]])
+    frequent = counts.where(F.col("n") >= OWN_COUNT).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    own = {bytes(r["word"]): END + 1 + k for k, r in enumerate(frequent)}
+    alone = np.array([r["n"] + 0.5 for r in frequent])
     in_class -= np.bincount(classes_of(list(own))[:-1], alone, CLASSES + 1)
     in_class = np.append(in_class, alone)
 
+    read = encoded(texts, own)
+    ends = read.where("learn").count()
+    total, distinct = int(shares["n"].sum()) + ends, int(shares["v"].sum()) + (ends > 0)
     model = HiddenMarkov(own_words=len(own))
     if ends:
-        model = trained(model, training_sequences(learning, own), total)
-    shared = spark.sparkContext.broadcast((model, np.log10(in_class), known, own))
-    kind = "struct<n_tokens: long, n_frequent: long, classes: double, frequent: double, rare: array<binary>>"
+        model = trained(model, read.where("learn"), total)
+    shared = spark.sparkContext.broadcast((model, np.log10(in_class)))
+
+    @F.arrow_udf("struct<n_tokens: long, n_frequent: long, classes: double, frequent: double>")
+    def of(batch: pa.Array) -> pa.Array:
+        model, in_class = shared.value
+        found = np.zeros((4, len(batch)))
+        for group in _groups(np.frombuffer(c.as_py(), np.int32) for c in batch):
+            for (k, sequence), p in zip(group, model.log10_probability([sequence for _, sequence in group])):
+                logs, alone = in_class[sequence[:-1]], sequence[:-1] > END
+                found[:, k] = len(sequence), alone.sum(), p - logs.sum(), logs[alone].sum()
+        return pa.StructArray.from_arrays([pa.array(found[0].astype(int)), pa.array(found[1].astype(int)), pa.array(found[2]), pa.array(found[3])],
+                                          ["n_tokens", "n_frequent", "classes", "frequent"])
 
-    @F.arrow_udf(kind)
-    def of(texts: pa.Array) -> pa.Array:
-        model, in_class, known, own = shared.value
-        tokens, frequent, classes, sums, rare = [], [], [], [], []
-        for group in _groups(words_of(t.as_py()) for t in texts):
-            sequences = [classes_of(words, own) for words in group]
-            classes += [p - in_class[c[:-1]].sum() for p, c in zip(model.log10_probability(sequences).tolist(), sequences)]
-            for words in group:
-                logs = [known[w] for w in words if w in known]
-                rare.append([w for w in words if w not in known])
-                tokens.append(len(words) + 1)
-                frequent.append(len(logs))
-                sums.append(sum(logs))
-        return pa.StructArray.from_arrays(
-            [pa.array(tokens, pa.int64()), pa.array(frequent, pa.int64()), pa.array(classes, pa.float64()),
-             pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-            ["n_tokens", "n_frequent", "classes", "frequent", "rare"])
-
-    read = documents.select(F.col(f"`{id_col}`").alias("id"), of(F.col(f"`{text_col}`")).alias("t")).select("id", "t.*")
-    read = read.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     others = (read.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
               .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("others"), F.count("n").alias("n_others")))
     seen_end = 1 if ends else 0
     words = F.col("frequent") + F.coalesce("others", F.lit(0.0))
     base = words + float(np.log10(ends + 0.5)) - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1)))
-    return (read.drop("rare").join(others, "row", "left")
+    return (read.select("id", "row", of("classes").alias("t")).select("id", "row", "t.*").join(others, "row", "left")
             .select(F.col("id").alias(id_col), "n_tokens",
                     (F.col("n_frequent") + F.coalesce("n_others", F.lit(0)) + seen_end).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),

@@ -39,6 +39,19 @@ def test_every_pass_raises_the_likelihood():
         model = model.updated(start, moves, emitted)
 
 
+def test_a_long_text_carries_its_state_from_part_to_part(monkeypatch):
+    rng = random.Random(2)
+    model = hm.HiddenMarkov(3)
+    text = hm.classes_of([b"w%d" % rng.randrange(50) for _ in range(1000)])
+    whole, score = model.expected([text]), model.log10_probability([text])
+    monkeypatch.setattr(hm, "PART", 64)
+    assert np.allclose(model.log10_probability([text]), score)
+    for got, expected in zip(model.expected([text]), whole):
+        assert np.allclose(got, expected)
+    long, short = [g for g in hm._groups([text, text[:5], text[:900], text[:6]])], {1, 3}
+    assert sorted(k for g in long for k, _ in g) == [0, 1, 2, 3] and [{k for k, _ in g} for g in long if len(g) > 1] == [short]
+
+
 @pytest.mark.parametrize("frequent", [3, 100_000])
 def test_scores(spark, monkeypatch, frequent):
     monkeypatch.setattr(hm, "FREQUENT_WORDS", frequent)
