@@ -26,7 +26,7 @@ SETTLED = 0.001
 FREQUENT_WORDS = 100_000
 #: Frequent words seen this often have emissions of their own; rarer ones tell too little, and stand for unseen words.
 OWN_COUNT = 5
-GROUP_TOKENS = 400_000
+GROUP_TOKENS = 800_000
 COUNTER_WORDS = 300_000
 #: Tokens of a long text that are taken at once; the state is carried on to the next part.
 PART = 50_000
@@ -41,7 +41,8 @@ def classes_of(words: list[bytes], own: dict[bytes, int] | None = None) -> np.nd
     """Class number of every word, and of the end that follows them; words in ``own`` have the number given there."""
     if not own:
         return np.append(np.fromiter(map(crc32, words), np.uint32, len(words)) % CLASSES, END).astype(np.int64)
-    return np.array([own[w] if w in own else crc32(w) % CLASSES for w in words] + [END], np.int64)
+    found = list(map(own.get, words))
+    return np.array([crc32(w) % CLASSES if k is None else k for k, w in zip(found, words)] + [END], np.int64)
 
 
 class Steps:
@@ -56,9 +57,10 @@ class Steps:
         self.order = np.argsort(-sizes, kind="stable")
         sizes = sizes[self.order]
         step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self.seen = np.concatenate([sequences[k] for k in self.order])[np.argsort(step, kind="stable")]
         self.active = np.bincount(step)
         self.cut = [0, *np.cumsum(self.active).tolist()]
+        self.seen = np.empty(len(step), np.int64)
+        self.seen[np.array(self.cut)[step] + np.repeat(np.arange(len(sizes)), sizes)] = np.concatenate([sequences[k] for k in self.order])
         self.sequence = np.arange(len(step)) - np.repeat(self.cut[:-1], self.active)
 
 
@@ -75,13 +77,11 @@ class HiddenMarkov:
     def _forward(self, steps: Steps, emitted: np.ndarray, first: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray]:
         """Scaled forward probabilities (of the last step only, if they aren't to be kept) and scales of every token."""
         alphas = np.empty_like(emitted) if keep else None
-        scales, ones, alpha = np.empty(len(emitted)), np.ones(STATES), None
+        move, first = self.move.astype(emitted.dtype), first.astype(emitted.dtype)
+        scales, ones, alpha = np.empty(len(emitted), emitted.dtype), np.ones(STATES, emitted.dtype), None
         for lo, hi in pairwise(steps.cut):
-            alpha = (first if alpha is None else alpha[:hi - lo] @ self.move) * emitted[lo:hi]
-            scale = np.dot(alpha, ones, out=scales[lo:hi])
-            alpha /= scale[:, None]
-            if keep:
-                alphas[lo:hi] = alpha
+            alpha = np.multiply(first if alpha is None else alpha[:hi - lo] @ move, emitted[lo:hi], out=alphas[lo:hi] if keep else None)
+            alpha /= np.dot(alpha, ones, out=scales[lo:hi])[:, None]
         return alphas if keep else alpha, scales
 
     def _along(self, parts: list[np.ndarray]) -> tuple[list[np.ndarray], float]:
@@ -104,38 +104,39 @@ class HiddenMarkov:
         result[steps.order] = np.bincount(steps.sequence, np.log10(scales), len(sequences))
         return result
 
-    def expected(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    def expected(self, sequences: list[np.ndarray], precision=np.float64) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Expected counts of starts, moves and emissions over some sequences, and their log10 likelihood.
 
         A long sequence alone is taken part by part, from its end; the forward state at each cut is found beforehand.
+        Single ``precision`` is enough for training, as every step is scaled and sums are double.
         """
         parts = _parts(sequences[0]) if len(sequences) == 1 else []
         if len(parts) < 2:
-            return self._expected(sequences, self.start, np.ones(STATES))[:4]
+            return self._expected(sequences, self.start, np.ones(STATES), precision)[:4]
         ends, _ = self._along(parts[:-1])
         moves, emitted, likelihood, after = 0, 0, 0.0, np.ones(STATES)
         for k in range(len(parts) - 1, -1, -1):
-            start, m, e, found, ahead = self._expected([parts[k]], ends[k - 1] @ self.move if k else self.start, after)
+            start, m, e, found, ahead = self._expected([parts[k]], ends[k - 1] @ self.move if k else self.start, after, precision)
             moves, emitted, likelihood = moves + m, emitted + e, likelihood + found
             if k:
                 moves = moves + np.outer(ends[k - 1], ahead) * self.move
                 after = self.move @ ahead
         return start, moves, emitted, likelihood
 
-    def _expected(self, sequences: list[np.ndarray], first: np.ndarray, after: np.ndarray):
+    def _expected(self, sequences: list[np.ndarray], first: np.ndarray, after: np.ndarray, precision):
         """:meth:`expected`, with the states expected at the first token and what follows the last; and what the first token and all later ones tell."""
         steps = Steps(sequences)
-        ahead = self.emit[steps.seen]
+        ahead = self.emit.astype(precision)[steps.seen]
         alphas, scales = self._forward(steps, ahead, first, keep=True)
         ahead /= scales[:, None]
-        betas, back, moves = np.tile(after, (len(alphas), 1)), self.move.T.copy(), np.zeros((STATES, STATES))
+        betas, back, moves = np.tile(after.astype(precision), (len(alphas), 1)), self.move.T.astype(precision, "C"), np.zeros((STATES, STATES))
         for before, lo, hi in zip(steps.cut[-3::-1], steps.cut[-2::-1], steps.cut[::-1]):
             ahead[lo:hi] *= betas[lo:hi]
             np.dot(ahead[lo:hi], back, out=betas[before:before + hi - lo])
             moves += alphas[before:before + hi - lo].T @ ahead[lo:hi]
         alphas *= betas
         emitted = np.stack([np.bincount(steps.seen, of_state, len(self.emit)) for of_state in np.ascontiguousarray(alphas.T)], 1)
-        return alphas[:steps.cut[1]].sum(0), moves * self.move, emitted, float(np.log10(scales).sum()), ahead[0] * betas[0]
+        return alphas[:steps.cut[1]].sum(0, dtype=float), moves * self.move, emitted, float(np.log10(scales).sum(dtype=float)), ahead[0] * betas[0]
 
     def updated(self, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> "HiddenMarkov":
         """The model that fits these counts, smoothed towards even moves and the classes' overall shares."""
@@ -201,7 +202,7 @@ def baum_welch_pass(model: HiddenMarkov, sequences: DataFrame) -> tuple[HiddenMa
     def count(batches):
         total = np.zeros((size + 2 + STATES, STATES))
         for group in _groups(np.frombuffer(c.as_py(), np.int32) for batch in batches for c in batch["classes"]):
-            start, moves, emitted, likelihood = shared.value.expected([sequence for _, sequence in group])
+            start, moves, emitted, likelihood = shared.value.expected([sequence for _, sequence in group], np.float32)
             total[:size] += emitted
             total[size] += start
             total[size + 1:-1] += moves
