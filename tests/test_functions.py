@@ -66,3 +66,12 @@ def test_rounding_half_up_from_exact_fractions(spark):
     df = spark.createDataFrame([(1, 32), (3, 20000), (2, 3), (1, 0), (0, 5), (5, 5), (1, 8)], "n long, d long")
     got = [r.r for r in df.select(rounded_ratio("n", "d").alias("r")).collect()]
     assert got == [0.0313, 0.0002, 0.6667, 0.0, 0.0, 1.0, 0.125]
+
+
+def test_preparation_reads_every_missing_value_token_as_missing(spark):
+    from crashcast.functions.missing import PREPARATION_TOKENS
+    from crashcast.plans.preparation import tokens_as_missing
+    kept = ["Fair", "NAN", "na", " NA", "NA "]
+    df = spark.createDataFrame([(t,) for t in [*PREPARATION_TOKENS, "", None, *kept]], "text string")
+    found = [r.text for r in tokens_as_missing(df).collect()]
+    assert len(PREPARATION_TOKENS) == 18 and found == [None] * 20 + kept
