@@ -2,12 +2,13 @@
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers.  The field labels every word that holds a digit or ``@``; others can't
-belong to these kinds.  It joins neighbouring words and, over any distance, a word with the next
-one that has the same letters and digits.  Loopy message passing
-carries a pattern's finding to other mentions in the document, such as a phone number
-repeated without its country code.
+belong to these kinds.  It joins neighbouring words and, over any distance, words with the same
+letters and digits: each mention with the first one that a pattern found, or with the next
+one if there is none.  Loopy message passing carries a pattern's finding to all
+other mentions in the document, such as a phone number repeated without its country code.
 """
 
+import itertools
 import re
 from bisect import bisect_left
 
@@ -22,7 +23,11 @@ LABELS = len(KINDS) + 1
 TRAINING_DOCUMENTS = 4000
 MIN_KEY = 6
 CERTAIN = 0.6
-ROUNDS = 15
+SETTLED = 1e-3
+#: Evidence against all other labels of a pattern's finding; no number of mentions outvotes it.
+IMPOSSIBLE = 1e9
+PATIENCE = 200
+SAMPLE_WORD = 200
 
 SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                      T.StructField("end", T.LongType()), T.StructField("by_pattern", T.BooleanType())])
@@ -78,8 +83,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def _features(word: str) -> list[bool]:
     """What the spelling of one word says about its label."""
     core = word.strip(".,;:!?()[]{}<>\"'#$%&*")
-    digits = _digits(core[:200])
-    plain = set(core[:200]) <= set("0123456789+-(). ")
+    digits = _digits(core)
+    plain = set(core) <= set("0123456789+-(). ")
     return [True, "@" in core, "@" in core and "." in core.split("@")[-1], plain, core.startswith("+"),
             plain and core.count(".") == 3 and IP.fullmatch(core) is not None, "-" in core, word.startswith("("),
             len(digits) < 4, 4 <= len(digits) < 9, 9 <= len(digits) < 12, 12 <= len(digits) < 20, len(digits) >= 20,
@@ -91,15 +96,26 @@ N_FEATURES = len(_features("0"))
 WHOLE = [1, 5, 11, 12]
 
 
+def _mention_keys(words: list[str], joined: list[bool]) -> list[tuple | None]:
+    """What equal mentions share: the word, or for a short one the word and its neighbour (the next, else the last)."""
+    keys = []
+    for k, word in enumerate(words):
+        after = (0, word, words[k + 1]) if k + 1 < len(words) and joined[k + 1] else ()
+        before = (1, words[k - 1], word) if joined[k] else ()
+        choices = ((2, word), after, before)
+        keys.append(next((c for c in choices if sum(map(len, c[1:])) >= MIN_KEY), None))
+    return keys
+
+
 class Graph:
     """The candidate words of some documents, with their neighbour and same-word links."""
 
     def __init__(self, texts: list[str]):
         self.document, self.start, self.end, features, self.label = [], [], [], [], []
         self.spans = [pattern_spans(text) for text in texts]
-        near, far = [], []
+        near, far, unsure = [], [], []
         for d, text in enumerate(texts):
-            last: dict[str, int] = {}
+            keys, joined = [], []
             previous, spans = None, sorted((end, start, kind) for start, kind, end in self.spans[d])
             ends = [end for end, _, _ in spans]
             for m in WORD.finditer(text) if CANDIDATE.search(text) else ():
@@ -112,17 +128,29 @@ class Graph:
                 self.start.append(start)
                 self.end.append(start + len(core))
                 features.append(_features(m[0]))
-                if previous is not None and m.start() - previous <= 1:
+                joined.append(previous is not None and m.start() - previous <= 1)
+                if joined[-1]:
                     near.append((k - 1, k))
                 previous = m.end()
-                key = "".join(filter(str.isalnum, core.lower()))
-                if len(key) >= MIN_KEY:
-                    if key in last:
-                        far.append((last[key], k))
-                    last[key] = k
+                keys.append("".join(filter(str.isalnum, core.lower())))
+            mentions: dict[tuple, list[int]] = {}
+            for k, key in enumerate(_mention_keys(keys, joined), len(self.start) - len(keys)):
+                if key:
+                    mentions.setdefault(key, []).append(k)
+            for same in mentions.values():
+                found = [k for k in same if self.label[k]]
+                others = [k for k in same if not self.label[k]]
+                far += zip(found, found[1:])
+                far += [(found[0], k) for k in others] if found else zip(others, others[1:])
+                unsure += others if found else []
         self.features = np.array(features, float).reshape(-1, N_FEATURES)
         self.label = np.array(self.label, np.int64)
         self.near, self.far = (np.array(x, np.int64).reshape(-1, 2) for x in (near, far))
+        #: Words that no pattern found although it found an equal one, and their neighbours.
+        self.unsure = np.zeros(len(self.label), bool)
+        self.unsure[np.array(unsure, np.int64)] = True
+        beside = self.near[self.unsure[self.near].any(1)].ravel()
+        self.unsure[beside[self.label[beside] == 0]] = True
 
 
 class Field:
@@ -139,13 +167,15 @@ class Field:
         """Fit to the patterns' labels by pseudo-likelihood: each label given its neighbours' labels.
 
         Half of the words hide their spelling, or the patterns' own clues would leave nothing to the links.
+        Mentions that only the patterns miss have no known label, so nothing is learned from theirs.
         """
         shown = np.random.default_rng(0).random(len(graph.label)) < 0.5
         features = graph.features * (shown[:, None] | (np.arange(N_FEATURES) == 0))
         n, known = len(graph.label), np.eye(LABELS)[graph.label]
         if not n:
             return self
-        (a, b), (c, d) = graph.near.T, graph.far.T
+        known_links = lambda links: links[~graph.unsure[links].any(1)].T
+        (a, b), (c, d) = known_links(graph.near), known_links(graph.far)
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in (self.spelling, self.near, self.far)]
         for step in range(1, steps + 1):
             score = features @ self.spelling
@@ -154,7 +184,7 @@ class Field:
             np.add.at(score, d, self.far[graph.label[c]])
             np.add.at(score, c, self.far[graph.label[d]])
             score = np.exp(score - score.max(1, keepdims=True))
-            off = known - score / score.sum(1, keepdims=True)
+            off = np.where(graph.unsure[:, None], 0, known - score / score.sum(1, keepdims=True))
             far = np.trace(known[c].T @ off[d] + known[d].T @ off[c]) / LABELS * np.eye(LABELS)
             slopes = (features.T @ off, known[a].T @ off[b] + off[a].T @ known[b], far)
             for w, slope, (first, second) in zip((self.spelling, self.near, self.far), slopes, moments):
@@ -165,10 +195,14 @@ class Field:
         return self
 
     def beliefs(self, graph: Graph) -> np.ndarray:
-        """Each word's label probabilities by loopy message passing; pattern findings are fixed."""
+        """Each word's label probabilities by loopy message passing; pattern findings are fixed.
+
+        Messages pass until they settle.  Should some swing in a loop instead, all take
+        smaller and smaller steps.
+        """
         fixed = graph.label > 0
         local = graph.features @ self.spelling
-        local = np.where(fixed[:, None], np.where(np.eye(LABELS)[graph.label] > 0, 0, -50.0), local)
+        local = np.where(fixed[:, None], np.where(np.eye(LABELS)[graph.label] > 0, 0, -IMPOSSIBLE), local)
         source = np.concatenate([graph.near[:, 0], graph.near[:, 1], graph.far[:, 0], graph.far[:, 1]])
         target = np.concatenate([graph.near[:, 1], graph.near[:, 0], graph.far[:, 1], graph.far[:, 0]])
         n, f = len(graph.near), len(graph.far)
@@ -177,16 +211,16 @@ class Field:
         which = np.repeat([0, 1, 2, 3], [n, n, f, f])
         messages = np.zeros((len(source), LABELS))
         total = local
-        for _ in range(ROUNDS if len(source) else 0):
+        for turn in itertools.count() if len(source) else ():
             out = total[source] - messages[back]
             out = np.exp(out - out.max(1, keepdims=True))
             new = np.log(np.einsum("ei,eij->ej", out, pair[which]))
             new -= new.max(1, keepdims=True)
-            change = np.abs(new - messages).max()
-            messages = (messages + new) / 2
+            step = (new - messages) / 2 ** (1 + turn // PATIENCE)
+            messages = messages + step
             total = local.copy()
             np.add.at(total, target, messages)
-            if change < 1e-3:
+            if np.abs(step).max() < SETTLED:
                 break
         total = np.exp(total - total.max(1, keepdims=True))
         return total / total.sum(1, keepdims=True)
@@ -260,19 +294,20 @@ def fit(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         training_documents: int = TRAINING_DOCUMENTS) -> PersonalData:
     """Train the field on a bounded sample: the ``training_documents`` rows that come first by a hash of their id.
 
-    The patterns label the sample.  Only words with a digit or ``@``, and up to one word before
-    them, reach Spark's driver.  Without any such word the weights stay zero and
-    only the patterns find something.
+    Only rows with a digit or ``@`` count; rows whose ids are equal or missing go by their
+    words.  The patterns label the sample.  Only words with a digit or ``@`` reach
+    Spark's driver, each cut to ``SAMPLE_WORD`` characters.  Without any such word the
+    weights stay zero and only the patterns find something.
     """
     keyed = documents.select(F.xxhash64(F.col(f"`{id_col}`")).alias("h"), F.col(f"`{text_col}`").alias("text"))
-    last = keyed.select("h").orderBy("h").limit(training_documents).agg(F.max("h")).first()[0]
 
     @F.arrow_udf(T.StringType())
     def candidates(texts: pa.Array) -> pa.Array:
         return pa.array([_excerpt(t.as_py() or "") for t in texts], pa.string())
 
-    chosen = keyed.where(F.col("h") <= F.lit(last)).where(F.col("text").rlike("[0-9@]"))
-    texts = [r[0] for r in chosen.select("h", candidates(F.col("text")).alias("text")).orderBy("h", "text").select("text").collect()]
+    chosen = (keyed.where(F.col("text").rlike("[0-9@]")).select("h", candidates(F.col("text")).alias("text"))
+              .orderBy("h", "text").limit(training_documents))
+    texts = [r["text"] for r in chosen.collect()]
     return PersonalData(Field().train(Graph(texts)), documents.sparkSession)
 
 
@@ -281,6 +316,6 @@ def _excerpt(text: str) -> str:
     parts, end = [], 0
     for m in WORD.finditer(text):
         parts.append(" " if m.start() - end <= 1 else " x ")
-        parts.append(m[0][:200])
+        parts.append(m[0][:SAMPLE_WORD])
         end = m.end()
     return "".join(parts)

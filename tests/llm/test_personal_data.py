@@ -3,9 +3,11 @@
 All addresses, numbers and names are made up for the test.
 """
 
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from crashcast.llm import personal_data as pd_
@@ -63,3 +65,41 @@ def test_field_adds_repeated_mentions_and_keeps_the_patterns(spark, documents):
 def test_empty_table(spark, documents):
     df = spark.createDataFrame(documents[:1], "doc_id long, text string, spans string").limit(0)
     assert df.select(pd_.fit(df).spans(df.text)).count() == 0
+
+
+@pytest.mark.parametrize("mentions", [1, 5, 20, 100])
+def test_every_later_mention_is_found(spark, documents, mentions):
+    field = pd_.Field().train(pd_.Graph([t for _, t, _ in documents]))
+    text = "Call +1 (407) 555-7710 today, not 1234567." + " Later (407) 555-7710 rang, 1234567 did not." * mentions
+    found, = field.find([text])
+    assert [text[s["start"]:s["end"]] for s in found] == ["+1 (407) 555-7710"] + ["(407) 555-7710"] * mentions
+
+
+@pytest.mark.parametrize("text, tolerance", [
+    ("12 34 56 and 1234567 or 1234567 7", 1e-3),
+    ("me@x.example wrote me@x, me@xexample 5 then 77 8", 1e-3),
+    ("123456 654321 and 123456 654321", 0.05),
+])
+def test_beliefs_match_exact_sums(text, tolerance):
+    graph, rng = pd_.Graph([text]), np.random.default_rng(5)
+    field = pd_.Field()
+    field.spelling = rng.normal(size=field.spelling.shape) / 4
+    field.near, field.far = rng.normal(size=field.near.shape) / 2, np.eye(pd_.LABELS)
+    local = graph.features @ field.spelling
+    exact = np.zeros_like(local)
+    for labels in itertools.product(range(pd_.LABELS), repeat=len(local)):
+        if all(known in (0, label) for known, label in zip(graph.label, labels)):
+            score = sum(local[k, label] for k, label in enumerate(labels) if not graph.label[k])
+            score += sum(field.near[labels[a], labels[b]] for a, b in graph.near) + sum(field.far[labels[a], labels[b]] for a, b in graph.far)
+            exact[range(len(labels)), labels] += np.exp(score)
+    assert len(graph.far) and np.abs(field.beliefs(graph) - exact / exact.sum(1, keepdims=True)).max() < tolerance
+
+
+def test_rows_without_ids_keep_the_sample_small(spark, monkeypatch):
+    seen = []
+    train = pd_.Field.train
+    monkeypatch.setattr(pd_.Field, "train", lambda self, graph: seen.append(len(graph.spans)) or train(self, graph))
+    df = spark.range(3000).selectExpr("cast(null as long) doc_id", "concat('call ', id) text")
+    pd_.fit(df, training_documents=100)
+    pd_.fit(df.union(df), training_documents=10_000)
+    assert seen == [100, 6000]
