@@ -6,12 +6,17 @@ document less place in the passage).  Shared q-grams are counted in overlapping
 bands of diagonals.  Bands that reach the bound are verified by an alignment
 that stays within the band.
 
+Passages too short for this are looked up as they are, between word boundaries.  Long ones are
+also searched in overlapping pieces, each with its own budget, so that a document that
+copies a large part of one is found.
+
 Texts are compared in lower case with single spaces.  Starts and ends are places in that form.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,9 +27,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 Q = 10
 EDIT_RATE = 0.08
 MIN_CHARS = 20
+PIECE_CHARS = 200
+PIECES_FROM_CHARS = 400
+LEAST_SHARE = 0.5
 BLOCK_CHARS = 4_000_000
 DOCUMENT_WINDOW = 1 << 20
 FILTER_BITS = 22
+NO_LETTER = 0xFFFFFFFF
 BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
 
 
@@ -58,14 +67,58 @@ def gram_hashes(letters: np.ndarray) -> np.ndarray:
     return (result[:n] ^ result[:n] >> np.uint64(29)) * BASE
 
 
+def pieces(length: int) -> list[tuple[int, int]]:
+    """Starts and ends of the overlapping pieces in which a long passage is searched; none for others."""
+    if length < PIECES_FROM_CHARS:
+        return []
+    starts = list(range(0, length - PIECE_CHARS, PIECE_CHARS // 2)) + [length - PIECE_CHARS]
+    return [(at, at + PIECE_CHARS) for at in starts]
+
+
+class ShortPassages:
+    """Passages of fewer than ``MIN_CHARS`` characters, found as they are between word boundaries."""
+
+    def __init__(self, items: list[tuple]):
+        """``items``: pairs of a number and a text in normal form."""
+        self.items: dict[str, list[int]] = {}
+        for k, text in items:
+            self.items.setdefault(text, []).append(k)
+        self.automaton = ahocorasick.Automaton()
+        for text in self.items:
+            self.automaton.add_word(text, text)
+        self.automaton.make_automaton()
+
+    def find(self, text: str) -> dict[int, tuple[int, int]]:
+        """First place of every passage in a text."""
+        found = {}
+        for last, passage in self.automaton.iter(text) if self.items else ():
+            start, end = last + 1 - len(passage), last + 1
+            if passage in found or _inside_word(text, start) or _inside_word(text, end):
+                continue
+            found[passage] = start, end
+        return {k: place for passage, place in found.items() for k in self.items[passage]}
+
+
+def _inside_word(text: str, at: int) -> bool:
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 class Passages:
-    """An index of the q-grams of some benchmark passages."""
+    """An index of some benchmark passages: the q-grams of long ones and their pieces, and the short ones as they are."""
 
     def __init__(self, items: list[tuple]):
-        """``items``: pairs of id and text in normal form, of at least ``MIN_CHARS`` letters."""
+        """``items``: pairs of id and text in normal form, none of them empty."""
         self.ids = [i for i, _ in items]
-        self.texts = [text for _, text in items]
-        self.letters = [_letters(text) for _, text in items]
+        self.sizes = [len(text) for _, text in items]
+        self.short = ShortPassages([(k, text) for k, (_, text) in enumerate(items) if len(text) < MIN_CHARS])
+        #: Item, start and text of everything that is searched by q-grams.
+        self.parts = [(k, 0, text) for k, (_, text) in enumerate(items) if len(text) >= MIN_CHARS]
+        self.parts += [(k, lo, text[lo:hi]) for k, (_, text) in enumerate(items) for lo, hi in pieces(len(text))]
+        if self.parts:
+            self._index([text for _, _, text in self.parts])
+
+    def _index(self, texts: list[str]) -> None:
+        self.letters = [_letters(text) for text in texts]
         sizes = np.array([len(x) for x in self.letters], np.int64)
         self.longest = int(sizes.max())
         self.edits = np.minimum((EDIT_RATE * sizes).astype(np.int64), sizes // Q - 1)
@@ -74,13 +127,13 @@ class Passages:
         every = np.concatenate(hashes)
         order = np.argsort(every, kind="stable")
         self.grams, self.first, self.many = np.unique(every[order], return_index=True, return_counts=True)
-        self.item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])[order]
+        self.part = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])[order]
         self.place = np.concatenate([np.arange(len(h)) for h in hashes])[order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[(self.grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
     def _bands(self, letters: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of an item and the first diagonal of a band that holds enough shared q-grams."""
+        """Pairs of a part and the first diagonal of a band that holds enough shared q-grams."""
         if len(letters) < Q:
             return set()
         hashes = gram_hashes(letters)
@@ -92,38 +145,42 @@ class Passages:
             return set()
         upto = np.cumsum(self.many[k])
         index = np.repeat(self.first[k] - upto + self.many[k], self.many[k]) + np.arange(upto[-1] if len(upto) else 0)
-        item = self.item[index]
-        enough = np.bincount(item, minlength=len(self.ids)) >= self.bound
-        keep = enough[item]
+        part = self.part[index]
+        enough = np.bincount(part, minlength=len(self.parts)) >= self.bound
+        keep = enough[part]
         if not keep.any():
             return set()
-        item = item[keep]
+        part = part[keep]
         diagonal = np.repeat(at, self.many[k])[keep] - self.place[index][keep]
-        width = self.edits[item] + 1
+        width = self.edits[part] + 1
         band = diagonal // width
         total: Counter = Counter()
         for lower in (band, band - 1):
-            keys, counts = np.unique(np.stack([item, lower], 1), axis=0, return_counts=True)
+            keys, counts = np.unique(np.stack([part, lower], 1), axis=0, return_counts=True)
             total.update(dict(zip(map(tuple, keys.tolist()), counts.tolist())))
         return {(i, b * (int(self.edits[i]) + 1)) for (i, b), n in total.items() if n >= self.bound[i]}
 
-    def _align(self, letters: np.ndarray, item: int, first: int) -> tuple[int, int, int] | None:
-        """Fewest edits with which the item ends on a diagonal near the band, with start and end; none above the budget."""
-        passage, most = self.letters[item], int(self.edits[item])
+    def _align(self, letters: np.ndarray, part: int, first: int) -> tuple[int, int, int] | None:
+        """Fewest edits with which the part ends on a diagonal near the band, with start and end; none above the budget.
+
+        Holds one row of the alignment at a time.
+        """
+        passage, most = self.letters[part], int(self.edits[part])
         diagonals = np.arange(first - most, first + 3 * most + 2)
-        steps = np.arange(len(diagonals))
-        places = np.arange(len(passage))[:, None] + diagonals
-        outside = (places < 0) | (places >= len(letters))
-        differs = (letters[np.where(outside, 0, places)] != passage[:, None]) | outside
+        width, steps = len(diagonals), np.arange(len(diagonals))
+        low, high = first - most, first - most + width + len(passage)
+        inside = letters[max(0, low):max(0, high)]
+        around = np.full(high - low, NO_LETTER, np.uint32)
+        around[max(0, -low):max(0, -low) + len(inside)] = inside
         cost = np.where((diagonals >= 0) & (diagonals <= len(letters)), 0, most + 1)
         start = diagonals.copy()
-        missing, origin = np.full(len(steps), most + 2), np.zeros(len(steps), np.int64)
-        for differs_here in differs:
-            matched = cost + differs_here
+        missing, origin = np.full(width, most + 2), np.zeros(width, np.int64)
+        for k, letter in enumerate(passage):
+            matched = cost + (around[k:k + width] != letter)
             missing[:-1], origin[:-1] = cost[1:] + 1, start[1:]
             best = np.minimum(matched, missing)
             origin = np.where(matched <= missing, start, origin)
-            source = np.minimum.accumulate((best - steps) * len(steps) + steps) % len(steps)
+            source = np.minimum.accumulate((best - steps) * width + steps) % width
             cost, start = best[source] + steps - source, origin[source]
         end = np.clip(diagonals + len(passage), 0, len(letters))
         k = int(cost.argmin())
@@ -131,40 +188,66 @@ class Passages:
             return None
         return int(cost[k]), int(start[k]), int(end[k])
 
-    def find(self, text: str | None) -> list[dict]:
-        """The best occurrence of every item within its edit budget, by item.
+    def _find_parts(self, text: str) -> dict[int, tuple[int, int, int]]:
+        """The best occurrence of every part within its edit budget: edits, start and end.
 
-        A very long text is searched in windows that overlap by the longest item and its budget.
+        A very long text is searched in windows that overlap by the longest part and its budget.
         """
-        text = normalised(text)
         letters = _letters(text)
         best: dict[int, tuple] = {}
         overlap = 2 * self.longest
         step = max(DOCUMENT_WINDOW, overlap)
         for offset in range(0, max(1, len(letters) - overlap), step):
             window = letters[offset:offset + step + overlap]
-            for item, first in sorted(self._bands(window)):
-                if item in best and best[item][0] == 0:
+            for part, first in sorted(self._bands(window)):
+                if part in best and best[part][0] == 0:
                     continue
-                at = text.find(self.texts[item], offset, offset + step + overlap)
+                passage = self.parts[part][2]
+                at = text.find(passage, offset, offset + step + overlap)
                 if at >= 0:
-                    best[item] = 0, at, at + len(self.texts[item])
-                elif found := self._align(window, item, first):
+                    best[part] = 0, at, at + len(passage)
+                elif found := self._align(window, part, first):
                     edits, start, end = found
                     found = edits, start + offset, end + offset
-                    best[item] = min(best.get(item, found), found)
-        return [{"item_id": self.ids[i], "edits": e, "start": s, "end": t} for i, (e, s, t) in sorted(best.items())]
+                    best[part] = min(best.get(part, found), found)
+        return best
+
+    def find(self, text: str | None) -> list[dict]:
+        """Every item found, by item: its ``share`` in the text, and ``edits``, ``start`` and ``end`` of that match.
+
+        An item is found whole, within its edit budget, or by pieces that cover ``LEAST_SHARE`` of it or more.
+        Then the edits are those of all found pieces, and the match reaches from the first to the last.
+        """
+        text = normalised(text)
+        whole = {k: (1.0, 0, *place) for k, place in self.short.find(text).items()}
+        some: dict[int, list] = {}
+        for part, (edits, start, end) in sorted(self._find_parts(text).items()) if self.parts else ():
+            item, lo, passage = self.parts[part]
+            if len(passage) == self.sizes[item]:
+                whole[item] = 1.0, edits, start, end
+            elif item not in whole:
+                some.setdefault(item, []).append((lo, edits, start, end))
+        for item, found in some.items():
+            covered = reached = 0
+            for lo, *_ in found:
+                covered += lo + PIECE_CHARS - max(lo, reached)
+                reached = lo + PIECE_CHARS
+            if covered >= LEAST_SHARE * self.sizes[item]:
+                _, edits, starts, ends = zip(*found)
+                whole[item] = covered / self.sizes[item], sum(edits), min(starts), max(ends)
+        return [{"item_id": self.ids[i], "edits": e, "start": s, "end": t, "share": share}
+                for i, (share, e, s, t) in sorted(whole.items())]
 
 
 def passage_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[Passages]:
     """The benchmark in indexes of at most ``BLOCK_CHARS`` characters and one item more.
 
-    Items of fewer than ``MIN_CHARS`` characters, null ones included, occur by chance and are left out.
+    Null items and those without a word are left out.
     """
     items, chars = [], 0
     for row in benchmark.select(id_col, text_col).toLocalIterator():
         text = normalised(row[1])
-        if len(text) >= MIN_CHARS:
+        if text:
             items.append((row[0], text))
             chars += len(text)
         if chars > BLOCK_CHARS:
@@ -175,10 +258,11 @@ def passage_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str
 
 
 def passages_found(text: Column, block: Passages, item_type: T.DataType, spark) -> Column:
-    """Array of structs: ``item_id``, ``edits``, ``start`` and ``end`` of each of the block's items in a text."""
+    """Array of structs: ``item_id``, ``edits``, ``start``, ``end`` and ``share`` of each of the block's items in a text."""
     shared = spark.sparkContext.broadcast(block)
     kind = T.ArrayType(T.StructType([T.StructField("item_id", item_type), T.StructField("edits", T.LongType()),
-                                     T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+                                     T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
+                                     T.StructField("share", T.DoubleType())]))
     arrow_kind = to_arrow_type(kind)
 
     @F.arrow_udf(kind)
@@ -190,7 +274,7 @@ def passages_found(text: Column, block: Passages, item_type: T.DataType, spark)
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id") -> DataFrame:
-    """Every document and benchmark item found in it, with the fewest ``edits`` and where that match lies.
+    """Every document and benchmark item found in it, with the fewest ``edits``, where that match lies and the ``share`` of the item in it.
 
     The benchmark is a stated set of queries.  It is taken in blocks of bounded size, each sent to
     the executors and held against all documents.  An item found several times in a
@@ -199,12 +283,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     spark = documents.sparkSession
     item_type = benchmark.schema[item_col].dataType
     empty = T.StructType([T.StructField(id_col, documents.schema[id_col].dataType), T.StructField(item_col, item_type),
-                          *(T.StructField(c, T.LongType()) for c in ("edits", "start", "end"))])
+                          *(T.StructField(c, T.LongType()) for c in ("edits", "start", "end")), T.StructField("share", T.DoubleType())])
     result = spark.createDataFrame([], empty)
     for block in passage_blocks(benchmark, item_col):
         found = documents.select(F.col(f"`{id_col}`").alias("id"),
                                  F.explode(passages_found(F.col(f"`{text_col}`"), block, item_type, spark)).alias("m"))
-        result = result.union(found.select("id", "m.item_id", "m.edits", "m.start", "m.end"))
+        result = result.union(found.select("id", "m.item_id", "m.edits", "m.start", "m.end", "m.share"))
     return result
 
 
