@@ -1,14 +1,17 @@
 """Web archives as seekable Zstandard bundles.
 
-Records are grouped into frames that decompress on their own.  A bundle ends in a
-seek table (a frame that readers skip) with the sizes of all frames.  An index maps
-each record to its bundle, frame and offset within the frame, so that one
-record can be read without decompressing the rest.
+Records are grouped into frames that decompress on their own.  A bundle ends in two
+frames that readers skip: the places of its records (frame and offset within the frame) and a
+seek table with the sizes of all frames.  An archive's folder holds the ``bundles``
+and an ``index`` table of all records' places, so that one record can be read without
+decompressing the rest.
 """
 
 import datetime
+import itertools
+import json
 import struct
-from collections.abc import Iterator
+import uuid
 
 import pyarrow as pa
 import zstandard
@@ -18,17 +21,19 @@ from pyspark.sql import functions as F
 FRAME_BYTES = 256 << 10
 BUNDLE_BYTES = 8 << 20
 REVISIT_FROM_BYTES = 100
+BUNDLES_READ_BY_NAME = 1000
 SKIPPABLE = 0x184D2A5E
 SEEKABLE_END = b"\xb1\xea\x92\x8f"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id string, record_type string, url string, refers_to string, digest string, payload binary"
 
 
-def warc_record(page_id: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
-    """One record; a revisit holds the response's head only."""
+def warc_record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
+    """One record; a revisit holds the response's head only.  A page without an id gets a random record name."""
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>",
             f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(block)}"]
     if url:
@@ -38,11 +43,17 @@ def warc_record(page_id: str, url: str | None, payload: bytes, digest: str, refe
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def bundle(frames: list[tuple[bytes, int]]) -> bytes:
-    """Compressed frames (with their full sizes) and the seek table."""
+def _skipped(data: bytes) -> bytes:
+    return struct.pack("<II", SKIPPABLE, len(data)) + data
+
+
+def bundle(frames: list[tuple[bytes, int]], places: list[tuple[str | None, int, int]]) -> bytes:
+    """Compressed frames (with their full sizes), the records' places (id, frame, offset) and the seek table."""
+    listed = _skipped(zstandard.ZstdCompressor(level=3).compress(json.dumps(places).encode()))
+    frames = frames + [(listed, 0)]
     table = b"".join(struct.pack("<II", len(data), size) for data, size in frames)
     table += struct.pack("<IB", len(frames), 0) + SEEKABLE_END
-    return b"".join(data for data, _ in frames) + struct.pack("<II", SKIPPABLE, len(table)) + table
+    return b"".join(data for data, _ in frames) + _skipped(table)
 
 
 def frame_places(content: bytes) -> list[tuple[int, int, int]]:
@@ -57,28 +68,35 @@ def frame_places(content: bytes) -> list[tuple[int, int, int]]:
     return places
 
 
+def record_places(content: bytes) -> list[tuple[str | None, int, int]]:
+    """Id, frame and offset within the frame of every record, without decompressing any record."""
+    at, length, _ = frame_places(content)[-1]
+    return [tuple(place) for place in json.loads(zstandard.ZstdDecompressor().decompress(content[at + 8:at + length]))]
+
+
 def read_frame(content: bytes, place: tuple[int, int, int]) -> bytes:
     at, length, size = place
     return zstandard.ZstdDecompressor().decompress(content[at:at + length], max_output_size=size)
 
 
-def parse_records(frame: bytes, at: int = 0) -> Iterator[tuple[int, dict]]:
-    """Offset and content of every record of a frame, from an offset on."""
-    while at < len(frame):
-        body = frame.index(b"\r\n\r\n", at) + 4
-        head = dict(line.split(": ", 1) for line in frame[at:body - 4].decode().split("\r\n")[1:])
-        end = body + int(head["Content-Length"])
-        name = lambda key: head[key][len("<urn:page:"):-1] if key in head else None
-        yield at, {"page_id": name("WARC-Record-ID"), "record_type": head["WARC-Type"], "url": head.get("WARC-Target-URI"),
-                   "refers_to": name("WARC-Refers-To"), "digest": head["WARC-Payload-Digest"].removeprefix("sha256:"),
-                   "payload": frame[frame.index(b"\r\n\r\n", body) + 4:end] if head["WARC-Type"] == "response" else None}
-        at = end + 4
+def parse_record(frame: bytes, at: int) -> dict:
+    """The record that starts at an offset of a frame."""
+    body = frame.index(b"\r\n\r\n", at) + 4
+    head = dict(line.split(": ", 1) for line in frame[at:body - 4].decode().split("\r\n")[1:])
+    end = body + int(head["Content-Length"])
+
+    def page(key: str) -> str | None:
+        return head[key][len("<urn:page:"):-1] if head.get(key, "").startswith("<urn:page:") else None
+
+    return {"page_id": page("WARC-Record-ID"), "record_type": head["WARC-Type"], "url": head.get("WARC-Target-URI"),
+            "refers_to": page("WARC-Refers-To"), "digest": head["WARC-Payload-Digest"].removeprefix("sha256:"),
+            "payload": frame[frame.index(b"\r\n\r\n", body) + 4:end] if head["WARC-Type"] == "response" else None}
 
 
 def _bundles(date: str):
     """Rows to bundles, without their last four bytes: these end every line of the written files."""
     def pack(batches):
-        frames, packed, records, size = [], 0, [], 0
+        frames, places, packed, records, size = [], [], 0, [], 0
         compressor = zstandard.ZstdCompressor(level=3)
 
         def close_frame():
@@ -89,14 +107,15 @@ def _bundles(date: str):
                 records, size = [], 0
 
         def close_bundle():
-            nonlocal frames, packed
-            row = pa.RecordBatch.from_arrays([pa.array([bundle(frames)[:-4]], pa.binary())], ["content"])
-            frames, packed = [], 0
+            nonlocal frames, places, packed
+            row = pa.RecordBatch.from_arrays([pa.array([bundle(frames, places)[:-4]], pa.binary())], ["content"])
+            frames, places, packed = [], [], 0
             return row
 
         for batch in batches:
             for columns in zip(*(batch[c] for c in ("id", "url", "payload", "digest", "refers_to"))):
                 records.append(warc_record(*(c.as_py() for c in columns), date))
+                places.append((columns[0].as_py(), len(frames), size))
                 size += len(records[-1])
                 if size >= FRAME_BYTES:
                     close_frame()
@@ -111,11 +130,12 @@ def _bundles(date: str):
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                   date: str | None = None) -> None:
-    """Write a record for every page to a new folder of bundles.
+    """Write a record for every page to a new folder: its bundles and their index.
 
     Of pages with equal payloads of at least ``REVISIT_FROM_BYTES`` bytes, the one with the
     smallest id is a response and the others revisit it.  Rows that repeat that id are
-    responses too.  A null payload is empty.  Spark's own writer commits the
+    responses too.  Pages without an id are archived without one: they revisit
+    another page, but none revisits them.  A null payload is empty.  Spark's own writer commits the
     files, one bundle each, so that lost executors leave no half-written ones.
     """
     date = date or datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -126,57 +146,71 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
              .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first"))
     rows = rows.join(first, "digest", "left").select(
         F.col("id").cast("string").alias("id"), "url", "payload", "digest",
-        F.when(F.col("first") != F.col("id"), F.col("first")).cast("string").alias("refers_to"))
+        F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).cast("string").alias("refers_to"))
     (rows.mapInArrow(_bundles(date), "content binary").select(F.col("content").cast("string").alias("value"))
      .write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1")
-     .option("lineSep", SEEKABLE_END.decode("latin-1")).text(folder))
+     .option("lineSep", SEEKABLE_END.decode("latin-1")).text(f"{folder}/bundles"))
+    _places(_files(pages.sparkSession, folder)).write.parquet(f"{folder}/index")
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/bundles")
+            .select(F.element_at(F.split("path", "/"), -1).alias("bundle"), "content"))
+
+
+_ARROW_RECORD = pa.schema([(c, pa.binary() if c == "payload" else pa.string())
+                           for c in ("page_id", "record_type", "url", "refers_to", "digest", "payload")])
+
+
+def _places(files: DataFrame) -> DataFrame:
+    """Bundle, frame number and offset within the frame of every record."""
+    def read(batches):
+        for batch in batches:
+            for name, content in zip(batch["bundle"], batch["content"]):
+                ids, frames, offsets = zip(*record_places(content.as_py()))
+                yield pa.RecordBatch.from_pydict({"page_id": pa.array(ids, pa.string()), "bundle": pa.array([name.as_py()] * len(ids), pa.string()),
+                                                  "frame": pa.array(frames, pa.int64()), "offset": pa.array(offsets, pa.int64())})
+
+    return files.mapInArrow(read, "page_id string, bundle string, frame long, offset long")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of a folder of bundles; revisits have no payload."""
+    """Every record of an archive, each read at its place in the bundle; revisits have no payload."""
     def read(batches):
         for batch in batches:
             for content in batch["content"]:
                 content = content.as_py()
-                for place in frame_places(content):
-                    yield pa.RecordBatch.from_pylist([r for _, r in parse_records(read_frame(content, place))], schema=_ARROW_RECORD)
+                frames = frame_places(content)
+                for k, places in itertools.groupby(record_places(content), key=lambda place: place[1]):
+                    data = read_frame(content, frames[k])
+                    yield pa.RecordBatch.from_pylist([parse_record(data, at) for _, _, at in places], schema=_ARROW_RECORD)
 
     return _files(spark, folder).select("content").mapInArrow(read, RECORD)
 
 
-_ARROW_RECORD = pa.schema([(c, pa.binary() if c == "payload" else pa.string())
-                           for c in ("page_id", "record_type", "url", "refers_to", "digest", "payload")])
-
-
 def archive_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Bundle path, frame number and offset within the frame of every record."""
-    schema = pa.schema([("page_id", pa.string()), ("path", pa.string()), ("frame", pa.int64()), ("offset", pa.int64())])
-
-    def read(batches):
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                path, content = path.as_py(), content.as_py()
-                for k, place in enumerate(frame_places(content)):
-                    yield pa.RecordBatch.from_pylist([{"page_id": r["page_id"], "path": path, "frame": k, "offset": at}
-                                                      for at, r in parse_records(read_frame(content, place))], schema=schema)
-
-    return _files(spark, folder).select("path", "content").mapInArrow(read, "page_id string, path string, frame long, offset long")
+    """The stored index: ``page_id``, ``bundle``, ``frame`` and ``offset`` of every record."""
+    return spark.read.parquet(f"{folder}/index")
 
 
 def fetch(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
-    """The records at the places in ``wanted`` (rows of the index), decompressing only their frames."""
+    """The records at the places in ``wanted`` (rows of the index), decompressing only their frames.
+
+    If they lie in at most ``BUNDLES_READ_BY_NAME`` bundles, no other is opened.
+    """
     def read(batches):
         for batch in batches:
             for content, frame, offset in zip(batch["content"], batch["frame"], batch["offset"]):
                 content = content.as_py()
                 data = read_frame(content, frame_places(content)[frame.as_py()])
-                yield pa.RecordBatch.from_pylist([next(parse_records(data, offset.as_py()))[1]], schema=_ARROW_RECORD)
-
-    return wanted.join(_files(spark, folder).select("path", "content"), "path").select("content", "frame", "offset").mapInArrow(read, RECORD)
+                yield pa.RecordBatch.from_pylist([parse_record(data, offset.as_py())], schema=_ARROW_RECORD)
+
+    files = _files(spark, folder)
+    names = [r["bundle"] for r in wanted.select("bundle").distinct().limit(BUNDLES_READ_BY_NAME + 1).collect()]
+    if 0 < len(names) <= BUNDLES_READ_BY_NAME:
+        files = (spark.read.format("binaryFile").load([f"{folder}/bundles/{name}" for name in names])
+                 .select(F.element_at(F.split("path", "/"), -1).alias("bundle"), "content"))
+    return wanted.join(files, "bundle").select("content", "frame", "offset").mapInArrow(read, RECORD)
 
 
 def archived_payloads(spark: SparkSession, folder: str) -> DataFrame:
