@@ -90,8 +90,8 @@ along with this program.  If not, see <https://www.gnu.org/licenses/>."""
     (FULL_MIT, "MIT", 3, "Permission is", "NONINFRINGEMENT"),
     (BSD_GRANT + BSD_NAMES + BSD_AS_IS, "BSD-3-Clause", 4, "All rights", "DISCLAIMED"),
     (BSD_GRANT + BSD_AS_IS, "BSD-2-Clause", 3, "All rights", "DISCLAIMED"),
-    (GPL, "GPL", 2, "you can", "this program"),
-    (GPL.replace("software:", "software;"), "GPL", 2, "you can", "this program"),
+    (GPL, "GPL-3.0", 2, "you can", "this program"),
+    (GPL.replace("software:", "software;"), "GPL-3.0", 2, "you can", "this program"),
 ])
 def test_full_wrapped_texts(text, licence, sentences, first, last, prefix):
     text = "\n".join(prefix + line for line in text.split("\n"))
@@ -105,3 +105,41 @@ def test_notices_on_lines_without_full_stops_stay_apart():
     text = "Some title\nReleased under the MIT License\nThe software is provided as is, without warranty of any kind\nLicensed under CC BY 4.0\nmore"
     assert [(f["license"], text[f["start"]:f["end"]]) for f in Rules().find(text)] == [
         ("MIT", "Released under the MIT License"), ("CC-BY-4.0", "Licensed under CC BY 4.0")]
+
+
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES."""
+
+
+@pytest.mark.parametrize("text, licence", [
+    (LGPL, "LGPL-2.1"), (LGPL.replace("2.1", "3"), "LGPL-3.0"), (LGPL.replace("Lesser ", "").replace("2.1", "2"), "GPL-2.0"),
+    (GPL.split("\n\n")[0].replace("GNU General", "GNU Affero General"), "AGPL-3.0"), (ISC, "ISC"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy was not distributed", "MPL-2.0"),
+    ("This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at x", "EPL-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("To the extent possible under law, A. Person has waived all copyright and\nrelated or neighboring rights to this work.", "CC0-1.0"),
+    ("This project is licensed under the MIT License - see the LICENSE file for details", "MIT"),
+    ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", "MIT"),
+    ("Released under MIT.", "MIT"), ("Distributed under the GPLv3 license.", "GPL-3.0"), ("Licensed under the AGPL-3.0.", "AGPL-3.0"),
+    ("Available under the Mozilla Public License 2.0", "MPL-2.0"), ("Released under CC0 1.0 Universal.", "CC0-1.0"),
+    ("Licensed under Creative Commons Attribution-ShareAlike 4.0 International.", "CC-BY-SA-4.0"),
+    ("// SPDX-License-Identifier: MIT\nint main;", "MIT"), ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+    ("# SPDX-License-Identifier: LGPL-2.1-only", "LGPL-2.1"), ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nPreamble", "GPL-2.0"),
+])
+def test_other_licences(text, licence):
+    assert [f["license"] for f in Rules().find("Some title\n\n" + text)] == [licence]
+
+
+@pytest.mark.parametrize("text", [
+    "The MIT License is shorter than the GNU General Public License, version 3.", "We compared the LGPL with the MPL 2.0 and the ISC license.",
+    "Many packages released under the MIT License are small.", "Is software available under the GPL v3 free?", "SPDX-License-Identifier tags name licences.",
+])
+def test_texts_that_only_mention_a_licence_stay_clean(text):
+    assert Rules().find(text) == []
