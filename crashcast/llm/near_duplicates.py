@@ -21,6 +21,7 @@ BITS = 64
 HASH_SEED = 42
 BUCKET_LIMIT = 2048
 BLOCK = 1 << 16
+INDEX_ROWS_PER_TASK = 500_000
 
 
 def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -97,11 +98,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     A close pair need not appear itself if a chain of other links joins it, so
     a crowded bucket gives fewer links than members.  A bucket of more than
     ``BUCKET_LIMIT`` members is cut again by the same rule on its free bits.  Two more
-    cuts leave so few free bits that no bucket can exceed the limit.
+    cuts leave so few free bits that no bucket can exceed the limit.  Fingerprints are spread
+    over tasks before each becomes one row per variant.
     """
     spark = fingerprints.sparkSession
     first = _kept_bits(0, max_distance)
-    rows = fingerprints.select("fp", F.explode(F.array(*[F.lit(m) for m in first])).alias("mask"))
+    tasks = -(-fingerprints.count() * len(first) // INDEX_ROWS_PER_TASK)
+    rows = (fingerprints.select("fp").repartition(max(1, tasks), "fp")
+            .select("fp", F.explode(F.array(*[F.lit(m) for m in first])).alias("mask")))
     rows = rows.select(*_bucket(F.col("mask")))
     found = None
     while True:
