@@ -7,9 +7,8 @@ log, complete-mode aggregates overwrite the sink with the whole result, and
 ``foreachBatch`` writers read back only the committed attempt of each batch id.
 
 No watermark is set: records may arrive months late and are never dropped, so
-the aggregation state holds one row per key (a few thousand days or groups),
-and deduplication state holds every ID seen.  For very large ID sets, run the
-session with the RocksDB state store provider so that state lives on disk.
+the aggregation state holds one row per key (a few thousand days or groups).
+Deduplication keeps no state: it compares each batch with the output committed before.
 """
 
 import os
@@ -32,6 +31,8 @@ from crashcast.sources import export_lines, workspace
 
 #: Many small files share a micro-batch, and a backlog is worked off in batches that fit the cluster.
 BATCH_BYTES = 64 << 30
+#: Deduplicated rows are stored with the range that the hash of their ID falls in.
+ID_RANGE, ID_RANGES = "id_range", 4096
 
 
 @dataclass
@@ -111,8 +112,29 @@ def append_rows(df: DataFrame, run: StreamRun, name: str) -> None:
 
 
 def deduplicated_records(stream: DataFrame, run: StreamRun, key: str = "ID") -> None:
-    """First delivery of every ID, appended to the sink; later deliveries are dropped however late."""
-    append_rows(stream.dropDuplicates([key]), run, "dedup_records")
+    """First delivery of every ID, written to the sink; later deliveries are dropped however late.
+
+    Rows without an ID count as one record.  The IDs written by earlier batches are read from the sink, so memory
+    doesn't grow with them.  Rows lie there by the hash of their ID, and a small batch reads only the hash ranges
+    that its own IDs fall in.  A batch that is run again sees the same earlier output, so it writes the same IDs.
+    """
+    hashed = F.pmod(F.xxhash64(key), F.lit(ID_RANGES)).cast("int")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn(ID_RANGE, hashed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new = rows.dropDuplicates([key])
+            if earlier := _committed_batches(batch.sparkSession, run.sink, before=batch_id):
+                ranges = [r[0] for r in rows.select(ID_RANGE).distinct().collect()]
+                seen = (batch.sparkSession.read.schema(rows.schema).parquet(*earlier)
+                        .where(F.col(ID_RANGE).isin(ranges)).select(F.col(key).alias("__seen")))
+                new = new.join(seen, F.col(key).eqNullSafe(F.col("__seen")), "left_anti")
+            write_batch_once(new.repartition(ID_RANGE).sortWithinPartitions(ID_RANGE), _batch_folder(run.sink, batch_id))
+        finally:
+            rows.unpersist()
+
+    _finish(stream.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+            .queryName("dedup_records").trigger(availableNow=True).start())
 
 
 def feature_rows(stream: DataFrame, vocabulary: DataFrame, run: StreamRun) -> None:
@@ -147,8 +169,10 @@ def ingested_exports(stream: DataFrame, run: StreamRun) -> None:
     _finish(q)
 
 
-def _committed_batches(spark: SparkSession, path: str) -> list[str]:
-    batches = (os.path.join(path, name) for name in workspace.children(spark, path) if name.startswith("batch="))
+def _committed_batches(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """The committed output of every batch, or of those with a number below ``before``."""
+    batches = (os.path.join(path, name) for name in workspace.children(spark, path)
+               if name.startswith("batch=") and (before is None or int(name.removeprefix("batch=")) < before))
     return [attempt for folder in batches if (attempt := workspace.committed_attempt(spark, folder))]
 
 

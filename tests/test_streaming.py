@@ -52,6 +52,25 @@ def test_dedup_never_reemits_an_id_after_restart(spark):
     assert out.count() == out.select("ID").distinct().count() == a.select("ID").distinct().count()
 
 
+def test_dedup_keeps_no_state_and_a_repeated_batch_adds_nothing(spark):
+    # Made-up deliveries in small files: repeated within a file, across files, and without an ID.
+    folder, run = fresh()
+    schema = "ID string, n int"
+    deliveries = [[("a", 1), ("a", 1), ("b", 1)], [("b", 1), (None, 0), ("c", 1)], [("a", 1), (None, 0)], [("d", 1)]]
+    for i, rows in enumerate(deliveries):
+        land(spark, spark.createDataFrame(rows, schema), folder, f"part={i}")
+        jobs.deduplicated_records(jobs.lines_stream(spark, folder, schema, batch_bytes=1), run)
+    every = [("a", 1), ("b", 1), ("c", 1), ("d", 1), (None, 0)]
+    rows = lambda: sorted(map(tuple, jobs.read_sink(spark, run.sink, schema).collect()), key=repr)
+    assert rows() == sorted(every, key=repr)
+    assert not os.path.exists(os.path.join(run.checkpoint, "state"))
+    # The last batch's output was written, but the stream stopped before it noted so: nothing is written twice.
+    for name in ("3", ".3.crc"):
+        os.remove(os.path.join(run.checkpoint, "commits", name))
+    jobs.deduplicated_records(jobs.lines_stream(spark, folder, schema, batch_bytes=1), run)
+    assert rows() == sorted(every, key=repr)
+
+
 def test_export_ingest_processes_each_file_once(spark):
     lines = spark.read.parquet(tables_dir("sf0.01") + "/accident_export_lines.parquet")
     folder, run = fresh()
