@@ -100,3 +100,20 @@ def test_linear_models_beat_majority_guess_on_test(spark, name):
     m = modelling.compare_models(rows, (name,)).first()
     n = m.tp + m.fp + m.fn + m.tn
     assert m.accuracy >= max(m.tp + m.fn, m.fp + m.tn) / n - 0.01
+
+
+def test_shallow_forests_are_the_same_without_stored_node_ids(spark):
+    rows = _rows(spark)
+    data = modelling.feat.fit_feature_stages(rows).transform(rows).coalesce(1).cache()
+    rf = mdl.random_forest(num_trees=4, max_depth=5)
+    stored = rf.copy({rf.cacheNodeIds: True})
+    assert not rf.getCacheNodeIds()
+    assert rf.fit(data).toDebugString.split("\n", 1)[1] == stored.fit(data).toDebugString.split("\n", 1)[1]
+    assert [m[rf.cacheNodeIds] for m in mdl.forest_grid(rf, (2,), (5, 10, 20))] == [False, True, True]
+
+
+def test_distinct_rows_are_laid_out_alike_with_one_shuffle(spark):
+    df = spark.range(500).selectExpr("concat('A-', id) ID", "id % 7 x")
+    numbered, plain = mdl.stable_layout(df, "ID", 4), mdl.stable_layout(df, "ID", 4, distinct=True)
+    assert plain._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert plain.rdd.glom().collect() == numbered.rdd.glom().collect()
