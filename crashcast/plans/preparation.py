@@ -19,6 +19,7 @@ from crashcast.operators import profiling
 from crashcast.operators.cleaning import drop_incomplete
 from crashcast.operators.sampling import (EmptyPopulation, SampleTooLarge, balanced_counts, checkpointed,
                                           keyed_copies, oversample, rebalance, sample_exact)
+from crashcast.operators.sizing import broadcast_if_small
 from crashcast.sources.csv_files import write_csv
 
 DEFAULT_SAMPLE_ROWS = 10_000
@@ -66,7 +67,8 @@ def balanced_sample(records: DataFrame, n: int = DEFAULT_SAMPLE_ROWS, out_path:
     if 2 * M < n:
         raise SampleTooLarge(f"the balanced table holds {2 * M} rows, fewer than the {n} asked for")
     drawn = sample_exact(union, n, "row_id", seed, rows=2 * M).select(key, "row_id")
-    rows = complete.join(drawn.select(key).distinct(), key, "left_semi").select(*complete.columns).distinct()
+    wanted = broadcast_if_small(drawn.select(key).distinct(), n)
+    rows = complete.join(wanted, key, "left_semi").select(*complete.columns).distinct()
     sample = checkpointed(rows.join(drawn, key).select(*complete.columns, "row_id"))
     result = BalancedSample(sample=sample, complete_counts=profiling.class_counts(complete),
                             sample_counts=profiling.class_counts(sample), shape=profiling.table_shape(sample),

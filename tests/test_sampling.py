@@ -1,5 +1,7 @@
 """Exact, reproducible sampling: sizes, uniqueness, partition independence, copies kept together."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +132,15 @@ def test_only_repeated_keys_are_regrouped(spark, monkeypatch):
     for bits in (copies.BITMAP_BITS, 64):
         monkeypatch.setattr(copies, "BITMAP_BITS", bits)
         assert sorted((str(r.ID), r.v, r.copy_no) for r in copies.number_copies_in_place(df).collect()) == expected
+
+
+def test_a_small_sample_leaves_other_rows_where_they_are(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drawn = sample_rows(classes(spark, parts=3), 10)
+        plan = drawn._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"BroadcastHashJoin \[ID#\d+\], \[ID#\d+\], LeftSemi", plan)
+        assert len({r.row_id for r in drawn.collect()}) == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
