@@ -16,6 +16,7 @@ from crashcast.operators import models as mdl
 from crashcast.operators.cleaning import feature_table, model_input_present
 from crashcast.operators.intervals import metric_intervals
 from crashcast.operators.sampling import SPLIT_RESOLUTION, rebalance, split_side
+from crashcast.operators.sizing import spread_by_key
 from crashcast.plans import modelling
 from crashcast.schema import MODEL_INPUT_COLUMNS
 from crashcast.sources import export_lines, tables, workspace
@@ -97,11 +98,12 @@ def retrained(old: DataFrame, new: DataFrame, folder: str) -> DataFrame:
     Both tables are modelling rows, one for each record.  The candidate must beat the current model's AUC to replace it.
     """
     spark = old.sparkSession
+    old = workspace.stored(old, "old-records")
     new = workspace.stored(new.withColumn("side", split_side("ID")), "new-records")
     test = new.where("side = 'test'")
     result, aucs, fitted = None, {}, {}
     for name, train in (("current", old), ("candidate", old.unionByName(new.where("side = 'train'").drop("side")))):
-        stages, models = modelling.fit_on_features(train, {"lr": mdl.logistic_regression()})
+        stages, models = modelling.fit_on_features(train, {"lr": mdl.logistic_regression()}, distinct=True)
         fitted[name] = PipelineModel(stages=[*stages.stages, models["lr"]])
         scored = fitted[name].transform(test).select(F.col(mdl.LABEL).alias("label"), mdl.class1_probability().alias("score"))
         scored = scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
@@ -127,6 +129,7 @@ def retrain_with_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = MODEL_INPUT_COLUMNS[1:]
     newest = (records.where("ID is not null").groupBy("ID").agg(F.max(F.struct("line_id", *columns)).alias("last"))
               .select("ID", *(f"last.{c}" for c in columns)))
-    known = tables.accidents(spark, tables_dir).select(*MODEL_INPUT_COLUMNS).join(newest.select("ID"), "ID", "left_anti").distinct()
+    known = spread_by_key(tables.accidents(spark, tables_dir).select(*MODEL_INPUT_COLUMNS), "ID").distinct()
+    known = known.join(newest.select("ID"), "ID", "left_anti")
     old, new = (modelling.modelling_rows(_known_severity(rows), vocabulary) for rows in (known, newest))
     return retrained(old, new, f"{folder}/model")
