@@ -1,4 +1,4 @@
-"""Deep forests that grow while they score: large nodes and smaller forests within larger ones."""
+"""Deep forests that grow while they score: large nodes, smaller forests within larger ones, and use in tuning."""
 
 import numpy as np
 import pytest
@@ -6,6 +6,7 @@ from pyspark.ml.linalg import Vectors
 
 from crashcast.operators import deep_forest
 from crashcast.operators import models as mdl
+from crashcast.plans import modelling
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,18 @@ def test_deep_forest_is_as_good_as_a_stored_one(data):
     train, rows = data
     stored = mdl.random_forest("f", "y", num_trees=20, max_depth=12).fit(train).transform(rows).where("prediction = y").count() / 1000
     assert abs(accuracy(scores(data, (20,), (12,))["score_20_12"]) - stored) < 0.03
+
+
+def test_deep_grids_never_fit_a_forest_in_the_driver(spark, monkeypatch):
+    def fit(*_):
+        raise AssertionError("a stored forest was fitted")
+
+    monkeypatch.setattr(mdl.RandomForestClassifier, "fit", fit)
+    rng = np.random.default_rng(2)
+    columns = [*modelling.feat.FEATURE_MEASURES, "Duration_Minutes"]
+    rows = spark.createDataFrame([(f"A-{k}", int(v[0] > 0), "Rain" if v[1] > 0 else "Clear", *map(float, v))
+                                  for k, v in enumerate(rng.normal(size=(600, len(columns))))],
+                                 ["ID", mdl.LABEL, "Weather_Grouped", *columns])
+    found = modelling.tuned_forest_metrics(rows, trees=(2, 4), depths=(3, 8)).first()
+    sides = modelling.with_side(rows)
+    assert found.tp + found.fp + found.fn + found.tn == sides.where("side = 'test'").count() and found.accuracy > 0.8
