@@ -70,3 +70,9 @@ def test_deep_grids_never_fit_a_forest_in_the_driver(spark, monkeypatch):
     found = modelling.tuned_forest_metrics(rows, trees=(2, 4), depths=(3, 8)).first()
     sides = modelling.with_side(rows)
     assert found.tp + found.fp + found.fn + found.tn == sides.where("side = 'test'").count() and found.accuracy > 0.8
+
+
+def test_scores_are_the_same_however_many_trees_a_task_grows(data, monkeypatch):
+    together = scores(data, (3, 8), (2, 12))
+    monkeypatch.setattr(deep_forest, "TREES_TOGETHER", 1)
+    assert scores(data, (3, 8), (2, 12)) == together
