@@ -76,3 +76,20 @@ def test_scores_are_the_same_however_many_trees_a_task_grows(data, monkeypatch):
     together = scores(data, (3, 8), (2, 12))
     monkeypatch.setattr(deep_forest, "TREES_TOGETHER", 1)
     assert scores(data, (3, 8), (2, 12)) == together
+
+
+def test_a_study_derives_its_rows_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            derived.add(b.num_rows)
+            yield b
+
+    columns = [*modelling.feat.FEATURE_MEASURES, "Duration_Minutes"]
+    rows = spark.createDataFrame([(f"A-{k}", int(v[0] > 0), "Rain" if v[1] > 0 else "Clear", *map(float, v))
+                                  for k, v in enumerate(np.random.default_rng(5).normal(size=(400, len(columns))))],
+                                 ["ID", mdl.LABEL, "Weather_Grouped", *columns])
+    found = modelling.study_metrics(rows.mapInArrow(counted, rows.schema), trees=(2, 4), depths=(3, 8)).collect()
+    assert derived.value == 400 and [r.model for r in found] == [*modelling.SINGLE_MODELS, "random_forest_cv"]
+    assert {r.tp + r.fp + r.fn + r.tn for r in found} == {modelling.with_side(rows).where("side = 'test'").count()}
