@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from crashcast.operators import deep_forest
+from crashcast.operators import deep_forest, metrics
 from crashcast.operators import models as mdl
 from crashcast.plans import modelling
 
@@ -93,3 +93,27 @@ def test_a_study_derives_its_rows_once(spark):
     found = modelling.study_metrics(rows.mapInArrow(counted, rows.schema), trees=(2, 4), depths=(3, 8)).collect()
     assert derived.value == 400 and [r.model for r in found] == [*modelling.SINGLE_MODELS, "random_forest_cv"]
     assert {r.tp + r.fp + r.fn + r.tn for r in found} == {modelling.with_side(rows).where("side = 'test'").count()}
+
+
+def test_forests_of_a_grid_are_compared_in_one_pass(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    points = [(t, d) for t in (2, 4) for d in (3, 8)]
+    rng = np.random.default_rng(6)
+    rows = [(int(y), *map(float, s)) for y, s in zip(rng.random(2000) < 0.3, rng.random((2000, 4)).round(2))]
+    scored = spark.createDataFrame(rows, [mdl.LABEL, *(f"score_{t}_{d}" for t, d in points)])
+    monkeypatch.setattr(mdl, "forest_scores", lambda *_: scored.mapInArrow(counted, scored.schema))
+    found = mdl.deep_forest_aucs(None, None, points, 1)
+    assert read.value == 2000
+    assert found == pytest.approx([metrics.roc_auc(scored, f"score_{t}_{d}", mdl.LABEL).first().auc for t, d in points], abs=1e-12)
+
+
+def test_aucs_without_one_of_the_classes(spark):
+    scored = spark.createDataFrame([(1, 0.2, 0.5), (1, 0.7, 0.5)], ["label", "a", "b"])
+    assert metrics.roc_aucs(scored, ["a", "b"]) == [1.0, 1.0]
+    assert metrics.roc_aucs(scored.selectExpr("0 AS label", "a", "b"), ["a", "b"]) == [0.0, 0.0]
